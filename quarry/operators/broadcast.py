@@ -1,0 +1,20 @@
+"""Broadcast a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count that is broadcast to every executor on purpose.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast join for ``df`` if it holds at most ``max_rows`` rows.
+
+    The count runs once, on the small side only (a dimension table). Larger
+    inputs are returned unchanged and join by shuffle, where adaptive execution
+    still converts to a broadcast join if the shuffled side turns out small.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
