@@ -21,7 +21,6 @@ from quarry.plans.silver import refined
 from quarry.session import use_utc
 from quarry.sources.tables import COUNTRIES, CUSTOMERS, ORDERS, PRODUCTS, SALES
 
-_ONE = F.lit(1)
 
 
 def _dated(orders: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def monthly_units_per_country_report(sales: DataFrame, orders: DataFrame, produc
     dated = _dated(orders).select("OrderId", "CustomerId", month_start(F.col("Date")).alias("month"))
     per_product = (sales.select("OrderId", "ProductId", "Quantity").join(dated, "OrderId")
                    .groupBy("month", "ProductId", "CustomerId")
-                   .agg(F.count(_ONE).alias("n"), F.sum("Quantity").alias("q")))
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("Quantity").alias("q")))
     with_country = per_product.join(products.select("ProductId", "ManufacturedCountry"), "ProductId")
     per_customer = (with_country.groupBy("month", "ManufacturedCountry", "CustomerId")
                     .agg(F.sum("n").alias("n"), F.sum("q").alias("q")))
@@ -46,10 +45,10 @@ def monthly_units_per_country_report(sales: DataFrame, orders: DataFrame, produc
 def customer_lifetime_summary_report(customers: DataFrame, orders: DataFrame, sales: DataFrame) -> DataFrame:
     """Per customer: orders, sale lines, units and first and last order dates."""
     per_order = (sales.where(F.col("OrderId").isNotNull()).groupBy("OrderId")
-                 .agg(F.count(_ONE).alias("lines"), F.sum("Quantity").alias("units")))
+                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("units")))
     per_customer = (orders.where(F.col("CustomerId").isNotNull()).join(per_order, "OrderId", "left")
                     .groupBy("CustomerId")
-                    .agg(F.count(_ONE).alias("orders"), F.sum("lines").alias("lines"), F.sum("units").alias("units"),
+                    .agg(F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"), F.sum("units").alias("units"),
                          F.min("Date").alias("first_order"), F.max("Date").alias("last_order")))
     out = customers.select("CustomerId", "Active", "Country").join(per_customer, "CustomerId", "left")
     return out.select("CustomerId", "Active", "Country",
@@ -63,25 +62,25 @@ def approx_buyers_per_month_report(orders: DataFrame, rsd: float = 0.02) -> Data
     """Estimated distinct buyers (HyperLogLog++, about ``rsd`` relative error) and exact orders per month."""
     dated = _dated(orders).select(month_start(F.col("Date")).alias("month"), "CustomerId")
     return dated.groupBy("month").agg(F.approx_count_distinct("CustomerId", rsd).cast("long").alias("buyers"),
-                                      F.count(_ONE).alias("orders"))
+                                      F.count(F.lit(1)).alias("orders"))
 
 
 def sales_quantity_stats_report(sales: DataFrame) -> DataFrame:
-    return sales.agg(F.count(_ONE).alias("sales"), F.count("Quantity").alias("quantities"),
+    return sales.agg(F.count(F.lit(1)).alias("sales"), F.count("Quantity").alias("quantities"),
                      F.min("Quantity").alias("min_quantity"), F.max("Quantity").alias("max_quantity"),
                      F.avg("Quantity").alias("avg_quantity"), F.sum("Quantity").alias("sum_quantity"))
 
 
 def product_weight_by_country_report(products: DataFrame) -> DataFrame:
     return products.groupBy("ManufacturedCountry").agg(
-        F.count(_ONE).alias("products"), F.min("WeightGrams").alias("min_weight"),
+        F.count(F.lit(1)).alias("products"), F.min("WeightGrams").alias("min_weight"),
         F.max("WeightGrams").alias("max_weight"), F.avg("WeightGrams").alias("avg_weight"),
         F.sum("WeightGrams").alias("total_weight"))
 
 
 def top_orders_by_units_report(sales: DataFrame, k: int = 10) -> DataFrame:
     per_order = (sales.where(F.col("OrderId").isNotNull()).groupBy("OrderId")
-                 .agg(F.sum("Quantity").alias("units"), F.count(_ONE).alias("lines"))
+                 .agg(F.sum("Quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
                  .where(F.col("units").isNotNull()))
     return per_order.orderBy(F.desc("units"), F.asc("OrderId")).limit(k)
 
@@ -112,7 +111,7 @@ def nth_highest_per_group_report(products: DataFrame) -> DataFrame:
 
 
 def top_seller_per_country_report(sales: DataFrame, products: DataFrame) -> DataFrame:
-    counts = sales.where(F.col("ProductId").isNotNull()).groupBy("ProductId").agg(F.count(_ONE).alias("sale_count"))
+    counts = sales.where(F.col("ProductId").isNotNull()).groupBy("ProductId").agg(F.count(F.lit(1)).alias("sale_count"))
     made = products.where(F.col("ManufacturedCountry").isNotNull()).select("ProductId", "ManufacturedCountry")
     joined = counts.join(made, "ProductId")
     return top_ties(joined, ["ManufacturedCountry"], "sale_count").select("ManufacturedCountry", "ProductId", "sale_count")
@@ -129,7 +128,7 @@ def join_full_orders_customers_report(orders: DataFrame, customers: DataFrame) -
 
 def customer_order_activity_report(customers: DataFrame, orders: DataFrame) -> DataFrame:
     per_customer = (orders.where(F.col("CustomerId").isNotNull()).groupBy("CustomerId")
-                    .agg(F.count(_ONE).alias("order_count"), F.min("Date").alias("first_order"),
+                    .agg(F.count(F.lit(1)).alias("order_count"), F.min("Date").alias("first_order"),
                          F.max("Date").alias("last_order")))
     out = customers.select("CustomerId", "Name").join(per_customer, "CustomerId", "left")
     return out.select("CustomerId", "Name", F.coalesce("order_count", F.lit(0)).alias("order_count"),
@@ -174,7 +173,7 @@ def shared_email_pairs_report(customers: DataFrame) -> DataFrame:
 
 def sales_by_region_report(sales: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     per_product = (sales.where(F.col("ProductId").isNotNull()).groupBy("ProductId")
-                   .agg(F.count(_ONE).alias("n"), F.sum("Quantity").alias("q")))
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("Quantity").alias("q")))
     regions = broadcast_if_small(countries.select(F.col("Country").alias("ManufacturedCountry"), "Region"))
     joined = per_product.join(products.select("ProductId", "ManufacturedCountry"), "ProductId").join(regions, "ManufacturedCountry")
     return joined.groupBy("Region").agg(F.sum("n").alias("sale_count"), F.sum("q").alias("total_quantity"))
