@@ -54,6 +54,14 @@ class Lake:
         df.write.mode("errorifexists").parquet(self.version_dir(layer, table, version))
         return version
 
+    def publish_once(self, df: DataFrame, layer: str, table: str, version: int) -> bool:
+        """Publish ``version`` unless it is already committed (a replayed micro-batch); True if written."""
+        path = self.version_dir(layer, table, version)
+        if committed(self.spark, path):
+            return False
+        df.write.mode("append").parquet(path)
+        return True
+
     def publish_keep_columns(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace the rows, keeping the union of the previous version's columns and ``df``'s.
 
@@ -66,6 +74,17 @@ class Lake:
         return self.publish(df, layer, table)
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its success marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+
+
 def with_columns_of(df: DataFrame, schema) -> DataFrame:
     """``df`` padded with typed nulls for the fields of ``schema`` it lacks (old columns first)."""
     have = {c.lower() for c in df.columns}
