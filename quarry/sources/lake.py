@@ -26,13 +26,18 @@ class Lake:
         return f"{self.table_dir(layer, table)}/_v={version}"
 
     def latest_version(self, layer: str, table: str) -> int | None:
-        """Greatest published version, or None when the table does not exist yet."""
+        """Greatest published version, or None when the table does not exist yet.
+
+        Versions are found by listing the table folder (any file format).
+        """
         try:
-            df = self.spark.read.parquet(self.table_dir(layer, table))
+            df = self.spark.read.format("binaryFile").load(self.table_dir(layer, table))
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
+        if "_v" not in df.columns:
+            return None
         row = df.select(F.max("_v")).first()
         return None if row is None or row[0] is None else int(row[0])
 
@@ -54,6 +59,13 @@ class Lake:
         df.write.mode("errorifexists").parquet(self.version_dir(layer, table, version))
         return version
 
+    def publish_with(self, write, layer: str, table: str) -> str:
+        """Call ``write(folder)`` for the next version's new folder (any format); returns the folder."""
+        last = self.latest_version(layer, table)
+        path = self.version_dir(layer, table, 0 if last is None else last + 1)
+        write(path)
+        return path
+
     def publish_once(self, df: DataFrame, layer: str, table: str, version: int) -> bool:
         """Publish ``version`` unless it is already committed (a replayed micro-batch); True if written."""
         path = self.version_dir(layer, table, version)
