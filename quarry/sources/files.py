@@ -18,7 +18,7 @@ CSV_QUOTING = {"quote": '"', "escape": '"', "multiLine": True}
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False, header: bool = True) -> None:
-    """Write delimited text with a header; nulls become empty fields, values keep their spaces.
+    """Write delimited text with a header; nulls and empty strings become empty fields, values keep their spaces.
 
     ``single_file`` shuffles all rows to one writer task: the scan stays
     parallel, but the output is one file, so use it only for exports that a
@@ -26,7 +26,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fals
     """
     out = df.repartition(1) if single_file else df
     (out.write.mode("errorifexists").option("header", header).option("sep", sep)
-     .option("quote", '"').option("escape", '"')
+     .option("quote", '"').option("escape", '"').option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 
