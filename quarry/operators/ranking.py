@@ -1,7 +1,7 @@
 """Ranking, top-with-ties and n-th highest, without funnelling a group into one task.
 
-``top_ties`` and ``second_highest`` are grouped aggregates joined back to the
-rows. ``rank_rows`` computes row_number, rank and dense_rank over the whole
+``top_ties`` is a rank filter that Spark limits per group before the shuffle;
+``second_highest`` is two grouped maxima joined back to the rows. ``rank_rows`` computes row_number, rank and dense_rank over the whole
 table (optionally restarting per group) by range-partitioning on the full
 order, numbering rows inside each range partition and adding each partition's
 offset: no task holds more than one range partition, and a value or group
@@ -18,24 +18,16 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_root
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def top_ties(df: DataFrame, groups: Sequence[str], measure: str) -> DataFrame:
-    """Rows whose ``measure`` equals the maximum of their group (null group values form one group)."""
-    best = df.groupBy(*groups).agg(F.max(measure).alias("_best"))
-    if not groups:
-        return df.join(best, df[measure] == best["_best"]).drop("_best")
-    b = best.select(*[F.col(g).alias("_g_" + g) for g in groups], "_best")
-    cond = F.col(measure) == F.col("_best")
-    for g in groups:
-        cond = cond & F.col(g).eqNullSafe(F.col("_g_" + g))
-    return df.join(b, cond).select(*df.columns)
+    """Rows whose ``measure`` equals the maximum of their group (null group values form one group).
+
+    A ``rank() == 1`` filter, which Spark plans with a partial group limit
+    before the shuffle: each map task forwards only its local leaders (ties
+    included), so a group with many rows sends almost nothing across the
+    network.
+    """
+    w = Window.partitionBy(*groups).orderBy(F.col(measure).desc()) if groups else Window.orderBy(F.col(measure).desc())
+    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def second_highest(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
