@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.lake import Lake
-from quarry.streaming.aggregates import running_aggregate
+from quarry.streaming.aggregates import run_complete, running_aggregate
 from quarry.streaming.cdc import apply_changes_stream
 
 SALES_SCHEMA = ("SaleId long, OrderId long, ProductId long, Quantity long, "
@@ -39,12 +41,28 @@ def units_per_product(spark: SparkSession, sales_dir: str, lake: Lake, checkpoin
                              lake, "stream", "units_per_product", checkpoint)
 
 
+AUTHOR_COUNTS_SQL = """
+SELECT author, count(*) AS book_count
+FROM {view}
+WHERE row_status = 'INSERT'
+GROUP BY author
+"""
+
+
 def author_counts(spark: SparkSession, pattern: str, lake: Lake, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running count of inserted books per author (every INSERT event counts)."""
-    stream = book_change_stream(spark, pattern, max_files_per_trigger).where(F.col("row_status") == "INSERT")
-    return running_aggregate(stream, ["author"], [F.count(F.lit(1)).alias("book_count")],
-                             lake, "stream", "author_counts", checkpoint)
+    """Running count of inserted books per author (every INSERT event counts), written in SQL.
+
+    The change stream is registered as a temporary view and aggregated with
+    ``spark.sql``; the result is a streaming DataFrame like any other.
+    """
+    view = f"book_change_events_{uuid.uuid4().hex[:8]}"
+    book_change_stream(spark, pattern, max_files_per_trigger).createOrReplaceTempView(view)
+    try:
+        run_complete(spark.sql(AUTHOR_COUNTS_SQL.format(view=view)), lake, "stream", "author_counts", checkpoint)
+    finally:
+        spark.catalog.dropTempView(view)
+    return lake.read("stream", "author_counts")
 
 
 def catalogue_stream(spark: SparkSession, pattern: str, lake: Lake, checkpoint: str,
