@@ -3,9 +3,9 @@
 Joins on ``ProductId`` meet the skewed best-selling product, so sales are
 aggregated per product (or per month and product) before they are joined to
 products: the partial aggregate collapses the hot key on the map side and the
-join then sees one row per product. "Top with ties" is a grouped maximum joined
-back to the groups rather than a window, which never puts a whole group into
-one task.
+join then sees one row per product. "Top with ties" is a ``rank() == 1``
+filter that Spark limits per group on the map side, so only each task's local
+leaders cross the network.
 """
 
 from __future__ import annotations
@@ -70,11 +70,8 @@ def top_countries(products: DataFrame, k: int = 3) -> DataFrame:
 
 def _publish(spark: SparkSession, df: DataFrame, table: str, keep_columns: bool = False) -> DataFrame:
     lake = Lake(spark, new_run_dir(spark, f"gold-{table}"))
-    if keep_columns:
-        lake.publish_keep_columns(df, "gold", table)
-    else:
-        lake.publish(df, "gold", table)
-    return lake.read("gold", table)
+    version = lake.publish_keep_columns(df, "gold", table) if keep_columns else lake.publish(df, "gold", table, 0)
+    return lake.read("gold", table, version)
 
 
 def gold_top_product_by_month(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:

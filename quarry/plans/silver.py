@@ -94,8 +94,8 @@ def silver_job(spark: SparkSession, root: str, entity: Entity, lake: Lake | None
     lake = lake or Lake(spark, new_run_dir(spark, f"silver-{entity.name}"))
     bronze = read_bronze(spark, root, entity)
     load_batch(lake, bronze.where(F.col("_batch_id") <= first_batches_through), entity, now)
-    load_batch(lake, bronze.where(F.col("_batch_id") > first_batches_through), entity, now)
-    return lake.read("silver", entity.name).select(*entity.columns, *AUDIT)
+    version = load_batch(lake, bronze.where(F.col("_batch_id") > first_batches_through), entity, now)
+    return lake.read("silver", entity.name, version).select(*entity.columns, *AUDIT)
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
