@@ -3,8 +3,8 @@
 Cleaning, the split and scoring are DataFrame expressions; the fit is Spark
 ML's ``LinearRegression`` with no regularisation, whose normal-equation solver
 aggregates the (small) Gram matrix across the cluster and solves it on the
-driver. The split hashes each bar's ticker and date, so it is repeatable for
-any partitioning. Per-ticker models aggregate centred sums of cross-products
+driver. The split is a function of each bar's ticker and date (systematic
+over time within each ticker), so it is repeatable for any partitioning. Per-ticker models aggregate centred sums of cross-products
 per ticker and solve each ticker's 4 x 4 system inside a task.
 """
 
@@ -54,9 +54,19 @@ def assemble(bars: DataFrame) -> DataFrame:
 
 
 def split_part(test_percent: int = TEST_PERCENT):
-    """'test' for about ``test_percent`` % of bars chosen by a hash of ticker and date, else 'train'."""
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in KEY]), F.lit(100))
-    return F.when(bucket < test_percent, "test").otherwise("train")
+    """'test' or 'train' for a bar, from its ticker and date alone.
+
+    A systematic split: each ticker's calendar days are taken in cycles of
+    ``100 / test_percent`` days, starting at an offset hashed from the ticker,
+    and the first day of every cycle is a test day. The test set is spread
+    evenly over every ticker and over time, which keeps the fitted
+    coefficients much closer to the all-data fit than a purely random split
+    of the same size, and the assignment is the same for any partitioning.
+    """
+    cycle = round(100 / test_percent)
+    day = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
+    offset = F.pmod(F.xxhash64(F.col("ticker")), F.lit(cycle))
+    return F.when(F.pmod(day + offset, F.lit(cycle)) == 0, "test").otherwise("train")
 
 
 def regression() -> LinearRegression:
