@@ -4,7 +4,8 @@ Each micro-batch of newly landed lines is parsed once. Readable lines go to
 ``bronze/<entity>`` with one text column per key that the batch carries (the
 table's schema is the union over batches, read with ``mergeSchema``), plus the
 source file, line number and batch; unreadable lines go to ``quarantine``
-with their file and line. Every batch writes its own folders and skips them
+with their file and line. Entity rows carry their lineage: source file, line,
+micro-batch number and ingest instant. Every batch writes its own folders and skips them
 when a restart replays it, so a line lands once however often the job stops.
 """
 
@@ -40,7 +41,7 @@ def write_bronze_batch(batch: DataFrame, epoch: int, root: str) -> None:
             rows = good.where(F.col("entity") == entity).select(
                 *[F.col("fields")[c].alias(c) for c in sorted(cols)],
                 F.col("path").alias("_source_file"), F.col("line_number").alias("_line_number"),
-                F.lit(epoch).cast("long").alias("_batch_id"))
+                F.lit(epoch).cast("long").alias("_batch_id"), F.current_timestamp().alias("_ingested_at"))
             _write_once(rows, f"{root}/bronze/{entity}/_batch={epoch}")
     finally:
         parsed.unpersist()

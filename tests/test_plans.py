@@ -38,3 +38,9 @@ def test_sales_meet_products_only_after_aggregation(spark, sf001):
 
 def test_small_dimension_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan(reports.sales_by_region(spark, sf001))
+
+
+def test_orc_filter_reaches_the_orc_reader(spark, sf001):
+    from quarry.plans import io_jobs
+    p = plan(io_jobs.orc_roundtrip(spark, sf001))
+    assert "Scan orc" in p and "PushedFilters: [IsNotNull(_batch_id), EqualTo(_batch_id,7)]" in p
