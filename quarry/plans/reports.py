@@ -120,10 +120,20 @@ def top_seller_per_country_report(sales: DataFrame, products: DataFrame) -> Data
 # ---------------------------------------------------------------- joins
 
 def join_full_orders_customers_report(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Full outer join of orders and customers on customer id; null keys never match.
+
+    Written as a left join of orders to customers plus the customers that no
+    order names (an anti join against the distinct ordering customers). Both
+    joins let adaptive execution split a customer with a huge number of orders
+    across tasks, which a single full outer join cannot.
+    """
     o = orders.select("OrderId", F.col("CustomerId").alias("order_customer_id"))
     c = customers.select(F.col("CustomerId").alias("customer_id"), "Name")
-    return o.join(c, o["order_customer_id"] == c["customer_id"], "full_outer").select(
-        "OrderId", "order_customer_id", "customer_id", "Name")
+    matched = o.join(c, o["order_customer_id"] == c["customer_id"], "left")
+    ordering = orders.where(F.col("CustomerId").isNotNull()).select(F.col("CustomerId").alias("_cid")).distinct()
+    lonely = c.join(ordering, c["customer_id"] == ordering["_cid"], "left_anti").select(
+        F.lit(None).cast("long").alias("OrderId"), F.lit(None).cast("long").alias("order_customer_id"), "customer_id", "Name")
+    return matched.select("OrderId", "order_customer_id", "customer_id", "Name").unionByName(lonely)
 
 
 def customer_order_activity_report(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -194,7 +204,7 @@ def region_year_grid_report(countries: DataFrame, orders: DataFrame, sales: Data
                         .groupBy("ProductId", "year").agg(F.sum("Quantity").alias("q")))
     facts = (per_product_year.join(products.select("ProductId", "ManufacturedCountry"), "ProductId")
              .join(regions_of, "ManufacturedCountry").groupBy("Region", "year").agg(F.sum("q").alias("units")))
-    grid = regions_of.select("Region").distinct().crossJoin(F.broadcast(years.distinct()))
+    grid = regions_of.select("Region").distinct().crossJoin(broadcast_if_small(years.distinct()))
     return grid.join(facts, ["Region", "year"], "left").select(
         "Region", "year", F.coalesce("units", F.lit(0)).cast("long").alias("units"))
 
