@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.dedupe import latest_per_key
+from quarry.operators.scan import prior_max
 
 
 def apply_changes(events: DataFrame, keys: Sequence[str], order: Sequence[str], op: str, payload: Sequence[str],
@@ -33,8 +34,9 @@ def apply_changes(events: DataFrame, keys: Sequence[str], order: Sequence[str],
 def late_events(events: DataFrame, keys: Sequence[str], arrival: Sequence[str], instant: str) -> DataFrame:
     """Events that arrived after an event of the same key with a strictly later instant.
 
-    Adds ``newest_before``: the latest instant among the key's earlier arrivals.
+    Adds ``newest_before``: the latest instant among the key's earlier
+    arrivals, computed per key over range partitions so that a key with very
+    many events is still spread over several tasks.
     """
-    w = Window.partitionBy(*keys).orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
-    seen = events.withColumn("newest_before", F.max(instant).over(w))
+    seen = prior_max(events, keys, [(c, False) for c in arrival], instant, "newest_before")
     return seen.where(F.col("newest_before") > F.col(instant))

@@ -14,10 +14,11 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.dedupe import latest_per_key
+from quarry.operators.scan import prior_max
 
 
 @dataclass(frozen=True)
@@ -126,18 +127,18 @@ def totals_by_version(history: DataFrame, spec: HistorySpec, measure: str, last_
     """Live row count and total ``measure`` of the table at every version 0..``last_version``.
 
     Each history row is live from its version until the key's next version
-    (unless it is a delete); its +1/-1 and +measure/-measure deltas are summed
-    per version and accumulated over the (small) version axis, so the cost is
+    (found per key over range partitions, so a key with very many versions is
+    still spread over tasks), unless it is a delete; its +1/-1 and
+    +measure/-measure deltas are summed per version and accumulated over the (small) version axis, so the cost is
     one pass over the history instead of one as-of read per version. Sums run
     in decimal so that adding and removing values leaves no rounding residue.
     """
-    from pyspark.sql import Window
-
-    keyw = Window.partitionBy(*spec.keys).orderBy(spec.version)
     dec = "decimal(38,12)"
     h = history.select(*spec.keys, spec.version, spec.deleted, F.col(measure).cast("double").cast(dec).alias("_m"))
     h = h.dropDuplicates([*spec.keys, spec.version])
-    h = h.withColumn("_next", F.lead(spec.version).over(keyw)).where(~F.col(spec.deleted))
+    # The key's next version: the smallest later one, as a running maximum of -version in descending order.
+    h = prior_max(h.withColumn("_neg", -F.col(spec.version)), list(spec.keys), [(spec.version, True)], "_neg", "_after")
+    h = h.withColumn("_next", -F.col("_after")).where(~F.col(spec.deleted))
     m = F.coalesce(F.col("_m"), F.lit(0).cast(dec))
     starts = h.select(F.col(spec.version).alias("v"), F.lit(1).alias("dn"), m.alias("dm"))
     ends = h.where(F.col("_next").isNotNull()).select(F.col("_next").alias("v"), F.lit(-1).alias("dn"), (-m).alias("dm"))

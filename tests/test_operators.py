@@ -114,3 +114,17 @@ def test_second_highest(spark):
     assert rows(second_highest(df, ["g"], "w").select("g", "id", "w")) == [("a", 3, 7), ("a", 4, 7), ("c", 8, 0)]
     assert rows(second_highest(df, [], "w").select("id", "w")) == [(3, 7), (4, 7)]
     assert second_highest(df.where("g = 'b'"), [], "w").count() == 0
+
+
+@SLOW
+@given(st.lists(st.tuples(st.sampled_from(["h", "h", "h", "a", "b"]), st.integers(0, 20)), min_size=1, max_size=60))
+def test_prior_max_matches_brute_force(spark, data):
+    from quarry.operators.scan import prior_max
+    rows_in = [(k, i, v) for i, (k, v) in enumerate(data)]
+    df = spark.createDataFrame(rows_in, "k string, seq int, v int")
+    got = sorted(tuple(r) for r in prior_max(df, ["k"], [("seq", False)], "v", "m", parts=4).select("k", "seq", "v", "m").collect())
+    want = []
+    for k, i, v in rows_in:
+        earlier = [w for kk, j, w in rows_in if kk == k and j < i]
+        want.append((k, i, v, max(earlier) if earlier else None))
+    assert got == sorted(want)
