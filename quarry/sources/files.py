@@ -13,13 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Quoting that survives separators, quotes and line breaks inside values (RFC 4180 style).
-CSV_QUOTING = {"quote": '"', "escape": '"', "multiLine": True}
-
-
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False, header: bool = True) -> None:
     """Write delimited text with a header; nulls and empty strings become empty fields, values keep their spaces.
 
+    Quotes are doubled inside quoted values (RFC 4180), so separators, quotes
+    and line breaks inside values survive a round trip through ``read_csv``.
+
     ``single_file`` shuffles all rows to one writer task: the scan stays
     parallel, but the output is one file, so use it only for exports that a
     consumer needs as one file.
