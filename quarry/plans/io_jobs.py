@@ -75,8 +75,12 @@ def compact_files(spark: SparkSession, root: str, target_bytes: int = TARGET_FIL
 
 
 def zorder_cluster(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES,
-                   min_files: int = 8) -> DataFrame:
-    """Bronze sales rewritten clustered on ProductId and OrderId (Z-order), published as a new version."""
+                   min_files: int = 16) -> DataFrame:
+    """Bronze sales rewritten clustered on ProductId and OrderId (Z-order), published as a new version.
+
+    Files follow the target size, with at least ``min_files``: a power of four,
+    so that the Z-curve halves each of the two columns equally often.
+    """
     lake = Lake(spark, new_run_dir(spark, "zorder"))
     sales = read_table(spark, root, "bronze_sales")
     _, size = table_size(sales)
