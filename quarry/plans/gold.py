@@ -71,7 +71,7 @@ def top_countries(products: DataFrame, k: int = 3) -> DataFrame:
 def _publish(spark: SparkSession, df: DataFrame, table: str, keep_columns: bool = False) -> DataFrame:
     lake = Lake(spark, new_run_dir(spark, f"gold-{table}"))
     version = lake.publish_keep_columns(df, "gold", table) if keep_columns else lake.publish(df, "gold", table, 0)
-    return lake.read("gold", table, version)
+    return lake.spark.read.table(lake.register("gold", table, version))
 
 
 def gold_top_product_by_month(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:

@@ -87,7 +87,8 @@ def silver_job(spark: SparkSession, root: str, entity: Entity, lake: Lake | None
                now: dt.datetime | None = None, first_batches_through: int = 26) -> DataFrame:
     """Refine ``entity`` into silver in two loads: a first load, then an upsert of the later batches.
 
-    Returns the published table with the payload and audit columns.
+    The catalog table ``silver.<entity>`` points at the published version;
+    returns it with the payload and audit columns.
     """
     use_utc(spark)
     now = now or run_instant()
@@ -95,7 +96,7 @@ def silver_job(spark: SparkSession, root: str, entity: Entity, lake: Lake | None
     bronze = read_bronze(spark, root, entity)
     load_batch(lake, bronze.where(F.col("_batch_id") <= first_batches_through), entity, now)
     version = load_batch(lake, bronze.where(F.col("_batch_id") > first_batches_through), entity, now)
-    return lake.read("silver", entity.name, version).select(*entity.columns, *AUDIT)
+    return spark.read.table(lake.register("silver", entity.name, version)).select(*entity.columns, *AUDIT)
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,27 @@ from pyspark.sql import SparkSession
 NEW_YORK = "America/New_York"
 
 
+def cluster_settings(target_partition_mb: int = 128) -> dict[str, str]:
+    """Settings for running the jobs on a cluster; pass them to the session builder.
+
+    Adaptive execution sizes shuffle partitions from run-time statistics,
+    splits skewed join partitions and turns joins whose build side proves
+    small into broadcast joins; file splits and shuffle partitions aim at
+    ``target_partition_mb`` so a task's data fits its share of executor memory.
+    """
+    size = f"{target_partition_mb}m"
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.ansi.enabled": "true",
+        "spark.sql.caseSensitive": "false",
+    }
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC (dates and labels are computed in UTC)."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":

@@ -66,6 +66,27 @@ class Lake:
         write(path)
         return path
 
+    def register(self, layer: str, table: str, version: int | None = None) -> str:
+        """Point the catalog table ``<layer>.<table>`` at a published version (the latest by default).
+
+        The first call creates the schema and an external Parquet table; later
+        calls move its location, so queries by name switch to the new version
+        only after it was written completely. Returns the table name.
+        """
+        version = self.latest_version(layer, table) if version is None else version
+        path = self.version_dir(layer, table, version)
+        name = f"{layer}.{table}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{self.root}/_catalog/{layer}.db'")
+        if self.spark.catalog.tableExists(name):
+            if self.spark.table(name).schema == self.spark.read.parquet(path).schema:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.sql(f"REFRESH TABLE {name}")
+                return name
+            # A new version with other columns: re-create the external table (its files stay).
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, path=path, source="parquet")
+        return name
+
     def publish_once(self, df: DataFrame, layer: str, table: str, version: int) -> bool:
         """Publish ``version`` unless it is already committed (a replayed micro-batch); True if written."""
         path = self.version_dir(layer, table, version)

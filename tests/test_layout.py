@@ -42,3 +42,28 @@ def test_z_value_interleaves_bits(spark):
     df = spark.createDataFrame([(0, 0), (1, 0), (0, 1), (3, 3)], "a long, b long")
     got = [r[0] for r in df.select(z_value([F.col("a"), F.col("b")], bits=2)).collect()]
     assert got == [0, 1, 2, 15]
+
+
+def test_catalog_table_follows_published_versions_and_streams(spark, scratch):
+    lake = Lake(spark, f"{scratch}/cat")
+    lake.publish(spark.createDataFrame([(1, "a")], "id long, v string"), "bronze_demo", "items")
+    name = lake.register("bronze_demo", "items")
+    assert multiset(spark.read.table(name)) == [(1, "a")]
+    lake.publish(spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), "bronze_demo", "items")
+    lake.register("bronze_demo", "items")
+    assert multiset(spark.sql(f"SELECT * FROM {name}")) == [(1, "a"), (2, "b")]
+    # A running count over the table read as a stream.
+    q = (spark.readStream.table(name).groupBy("v").count().writeStream.outputMode("complete")
+         .format("memory").queryName("items_count").option("checkpointLocation", f"{scratch}/cp")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert multiset(spark.sql("SELECT * FROM items_count")) == [("a", 1), ("b", 1)]
+
+
+def test_catalog_table_picks_up_new_columns(spark, scratch):
+    lake = Lake(spark, f"{scratch}/cat2")
+    lake.publish(spark.createDataFrame([(1,)], "id long"), "gold_demo", "t")
+    name = lake.register("gold_demo", "t")
+    lake.publish_keep_columns(spark.createDataFrame([(2, "x")], "id long, extra string"), "gold_demo", "t")
+    lake.register("gold_demo", "t")
+    assert spark.table(name).columns == ["id", "extra"] and multiset(spark.table(name)) == [(2, "x")]
