@@ -9,11 +9,17 @@ give the same rows.
 
 ``refined`` is the pure DataFrame form that the reports build on; the silver
 jobs publish versions of the table with insert and update audit stamps.
+
+Silver versions are bucketed on the key (``bucketBy``), so an upsert reads the
+current version without a shuffle: only the incoming batch is hash-partitioned
+to the same buckets before the merge join, and the merged rows leave each task
+already in their bucket. The bucket count must stay the same for a table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +33,8 @@ from quarry.sources.lake import Lake
 from quarry.sources.tables import COUNTRIES, CUSTOMERS, LINEAGE, ORDERS, PRODUCTS, SALES, Entity, read_bronze
 
 AUDIT = ("InsertedDatetime", "UpdatedDatetime")
+# Buckets of a silver table; size them so one bucket of the largest table holds a few hundred MB.
+DEFAULT_BUCKETS = 64
 SECTOR_SHARES = ("Agriculture", "Industry", "Service")
 
 
@@ -74,13 +82,43 @@ def upsert_batch(current: DataFrame, batch: DataFrame, entity: Entity, now: dt.d
                         on_update={AUDIT[1]: stamp}, on_insert={AUDIT[0]: stamp, AUDIT[1]: stamp})
 
 
-def load_batch(lake: Lake, batch: DataFrame, entity: Entity, now: dt.datetime) -> int:
+def _version_table(lake: Lake, entity: Entity, version: int) -> str:
+    tag = hashlib.sha1(lake.root.encode()).hexdigest()[:10]
+    return f"silver.{entity.name}_{tag}_v{version}"
+
+
+def _ensure_schema(lake: Lake) -> None:
+    lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS silver LOCATION '{lake.root}/_catalog/silver.db'")
+
+
+def publish_bucketed(lake: Lake, df: DataFrame, entity: Entity, version: int, buckets: int) -> int:
+    """Write ``df`` as silver version ``version``, bucketed and sorted on the key."""
+    _ensure_schema(lake)
+    (df.write.mode("errorifexists").format("parquet").bucketBy(buckets, entity.key).sortBy(entity.key)
+     .option("path", lake.version_dir("silver", entity.name, version))
+     .saveAsTable(_version_table(lake, entity, version)))
+    return version
+
+
+def read_version(lake: Lake, entity: Entity, version: int, buckets: int) -> DataFrame:
+    """A silver version as a bucketed table (its catalog entry is re-created if this session lacks it)."""
+    name = _version_table(lake, entity, version)
+    if not lake.spark.catalog.tableExists(name):
+        _ensure_schema(lake)
+        path = lake.version_dir("silver", entity.name, version)
+        lake.spark.sql(f"CREATE TABLE {name} USING parquet CLUSTERED BY ({entity.key}) INTO {buckets} BUCKETS "
+                       f"LOCATION '{path}'")
+    return lake.spark.table(name)
+
+
+def load_batch(lake: Lake, batch: DataFrame, entity: Entity, now: dt.datetime, buckets: int = DEFAULT_BUCKETS) -> int:
     """Create the silver table from ``batch`` on first load, else upsert it; publish a new version."""
     last = lake.latest_version("silver", entity.name)
     if last is None:
-        return lake.publish(first_load(batch, entity, now), "silver", entity.name)
-    merged = upsert_batch(lake.read("silver", entity.name, last), batch, entity, now)
-    return lake.publish(merged, "silver", entity.name, last + 1)
+        first = first_load(batch, entity, now).repartition(buckets, entity.key)
+        return publish_bucketed(lake, first, entity, 0, buckets)
+    merged = upsert_batch(read_version(lake, entity, last, buckets), batch, entity, now)
+    return publish_bucketed(lake, merged, entity, last + 1, buckets)
 
 
 def silver_job(spark: SparkSession, root: str, entity: Entity, lake: Lake | None = None,

@@ -81,12 +81,12 @@ def test_silver_batch_by_batch_equals_all_at_once(spark, odd, scratch):
         batches = sorted(r[0] for r in bronze.select("_batch_id").distinct().collect())
         lake = Lake(spark, f"{scratch}/{entity.name}")
         for b in batches:
-            silver.load_batch(lake, bronze.where(F.col("_batch_id") == b), entity, now)
+            silver.load_batch(lake, bronze.where(F.col("_batch_id") == b), entity, now, buckets=4)
         stepwise = lake.read("silver", entity.name)
         assert _silver_rows(stepwise, entity) == _silver_rows(silver.refine(bronze, entity), entity)
         # Replaying an old batch changes no value and no audit stamp.
         before = sorted(tuple(r) for r in stepwise.collect())
-        silver.load_batch(lake, bronze.where(F.col("_batch_id") == batches[0]), entity, now + dt.timedelta(days=1))
+        silver.load_batch(lake, bronze.where(F.col("_batch_id") == batches[0]), entity, now + dt.timedelta(days=1), buckets=4)
         assert sorted(tuple(r) for r in lake.read("silver", entity.name).collect()) == before
 
 
