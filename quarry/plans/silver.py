@@ -13,7 +13,9 @@ jobs publish versions of the table with insert and update audit stamps.
 Silver versions are bucketed on the key (``bucketBy``), so an upsert reads the
 current version without a shuffle: only the incoming batch is hash-partitioned
 to the same buckets before the merge join, and the merged rows leave each task
-already in their bucket. The bucket count must stay the same for a table.
+already in their bucket. The bucket count is fixed at the first load (by
+default the session's shuffle partition count, so a bucket holds about one
+shuffle partition of data) and stored beside the table for later loads.
 """
 
 from __future__ import annotations
@@ -33,8 +35,6 @@ from quarry.sources.lake import Lake
 from quarry.sources.tables import COUNTRIES, CUSTOMERS, LINEAGE, ORDERS, PRODUCTS, SALES, Entity, read_bronze
 
 AUDIT = ("InsertedDatetime", "UpdatedDatetime")
-# Buckets of a silver table; size them so one bucket of the largest table holds a few hundred MB.
-DEFAULT_BUCKETS = 64
 SECTOR_SHARES = ("Agriculture", "Industry", "Service")
 
 
@@ -111,12 +111,22 @@ def read_version(lake: Lake, entity: Entity, version: int, buckets: int) -> Data
     return lake.spark.table(name)
 
 
-def load_batch(lake: Lake, batch: DataFrame, entity: Entity, now: dt.datetime, buckets: int = DEFAULT_BUCKETS) -> int:
+def bucket_count(lake: Lake, entity: Entity) -> int | None:
+    """The bucket count stored at the table's first load, or None for a new table."""
+    if lake.latest_version("silver", f"{entity.name}_buckets") is None:
+        return None
+    return int(lake.read("silver", f"{entity.name}_buckets").first()["buckets"])
+
+
+def load_batch(lake: Lake, batch: DataFrame, entity: Entity, now: dt.datetime, buckets: int | None = None) -> int:
     """Create the silver table from ``batch`` on first load, else upsert it; publish a new version."""
     last = lake.latest_version("silver", entity.name)
     if last is None:
+        buckets = buckets or int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
+        lake.publish(lake.spark.range(1).select(F.lit(buckets).alias("buckets")), "silver", f"{entity.name}_buckets", 0)
         first = first_load(batch, entity, now).repartition(buckets, entity.key)
         return publish_bucketed(lake, first, entity, 0, buckets)
+    buckets = bucket_count(lake, entity)
     merged = upsert_batch(read_version(lake, entity, last, buckets), batch, entity, now)
     return publish_bucketed(lake, merged, entity, last + 1, buckets)
 
