@@ -20,7 +20,7 @@ def hist(spark, rows):
     return spark.createDataFrame(full, SCHEMA)
 
 
-# A small timeline: inserts, an update, a delete, a re-insert and a null salary.
+# A small made-up timeline for the test: inserts, an update, a delete, a re-insert and a null salary.
 TIMELINE = [
     (1, "Ann", 3500.0, 1, "WRITE", False), (2, "Bob", 1200.0, 1, "WRITE", False),
     (3, "Cy", None, 2, "WRITE", False),
