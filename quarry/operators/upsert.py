@@ -83,3 +83,15 @@ def src(c: str) -> Column:
 def tgt(c: str) -> Column:
     """The target side's value of column ``c`` inside a ``when_newer`` condition."""
     return F.col(_T + c)
+
+
+def insert_by_position(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """``target`` with ``rows`` appended by column position, each value cast to the target column's type.
+
+    The casts follow the session's store-assignment rules (ANSI by default: a
+    value that does not fit fails the job rather than turning into null).
+    """
+    if len(rows.columns) != len(target.columns):
+        raise ValueError(f"{len(rows.columns)} values for {len(target.columns)} columns")
+    cast = rows.select(*[F.col(r).cast(f.dataType).alias(f.name) for r, f in zip(rows.columns, target.schema.fields)])
+    return target.unionByName(cast)

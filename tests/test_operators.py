@@ -2,6 +2,7 @@
 
 
 import pandas as pd
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -128,3 +129,14 @@ def test_prior_max_matches_brute_force(spark, data):
         earlier = [w for kk, j, w in rows_in if kk == k and j < i]
         want.append((k, i, v, max(earlier) if earlier else None))
     assert got == sorted(want)
+
+
+def test_insert_by_position_casts_to_the_table_types(spark):
+    from quarry.operators.upsert import insert_by_position
+    table = spark.createDataFrame([(1, "Ann", 3500.0)], "id int, name string, salary float")
+    new = spark.createDataFrame([(2, "Bob", 1200), (3, "Cy", None)], "a long, b string, c long")
+    out = insert_by_position(table, new)
+    assert out.dtypes == [("id", "int"), ("name", "string"), ("salary", "float")]
+    assert rows(out) == [(1, "Ann", 3500.0), (2, "Bob", 1200.0), (3, "Cy", None)]
+    with pytest.raises(ValueError):
+        insert_by_position(table, new.select("a"))
