@@ -97,6 +97,7 @@ def publish_bucketed(lake: Lake, df: DataFrame, entity: Entity, version: int, bu
     (df.write.mode("errorifexists").format("parquet").bucketBy(buckets, entity.key).sortBy(entity.key)
      .option("path", lake.version_dir("silver", entity.name, version))
      .saveAsTable(_version_table(lake, entity, version)))
+    lake.mark("silver", entity.name, version)
     return version
 
 

@@ -1,5 +1,9 @@
 """Tables kept as numbered version folders: ``<root>/<layer>/<table>/_v=<n>/``.
 
+A small log beside them (``_versions``) records each version once its files
+are complete, so finding the current version reads that log instead of
+listing every data file, and a half-written version is never current.
+
 Every write goes to a folder no earlier write used, so a failed write never
 damages the current version and nothing is ever deleted: "overwrite" means
 publishing a new version whose rows replace the old ones for readers, and the
@@ -25,20 +29,27 @@ class Lake:
     def version_dir(self, layer: str, table: str, version: int) -> str:
         return f"{self.table_dir(layer, table)}/_v={version}"
 
+    def _log_dir(self, layer: str, table: str) -> str:
+        return f"{self.table_dir(layer, table)}/_versions"
+
+    def mark(self, layer: str, table: str, version: int) -> None:
+        """Record ``version`` as published; called only after its files are completely written."""
+        (self.spark.range(1).select(F.lit(version).cast("long").alias("version"))
+         .coalesce(1).write.mode("append").json(f"{self._log_dir(layer, table)}/{version}"))
+
     def latest_version(self, layer: str, table: str) -> int | None:
         """Greatest published version, or None when the table does not exist yet.
 
-        Versions are found by listing the table folder (any file format).
+        Reads the small log of published versions, so the cost grows with the
+        number of versions, not with the number of data files.
         """
         try:
-            df = self.spark.read.format("binaryFile").load(self.table_dir(layer, table))
+            log = self.spark.read.schema("version long").option("recursiveFileLookup", True).json(self._log_dir(layer, table))
         except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            if "PATH_NOT_FOUND" in str(err):
                 return None
             raise
-        if "_v" not in df.columns:
-            return None
-        row = df.select(F.max("_v")).first()
+        row = log.agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
 
     def exists(self, layer: str, table: str) -> bool:
@@ -57,13 +68,16 @@ class Lake:
             last = self.latest_version(layer, table)
             version = 0 if last is None else last + 1
         df.write.mode("errorifexists").parquet(self.version_dir(layer, table, version))
+        self.mark(layer, table, version)
         return version
 
     def publish_with(self, write, layer: str, table: str) -> str:
         """Call ``write(folder)`` for the next version's new folder (any format); returns the folder."""
         last = self.latest_version(layer, table)
-        path = self.version_dir(layer, table, 0 if last is None else last + 1)
+        version = 0 if last is None else last + 1
+        path = self.version_dir(layer, table, version)
         write(path)
+        self.mark(layer, table, version)
         return path
 
     def register(self, layer: str, table: str, version: int | None = None) -> str:
@@ -91,8 +105,10 @@ class Lake:
         """Publish ``version`` unless it is already committed (a replayed micro-batch); True if written."""
         path = self.version_dir(layer, table, version)
         if committed(self.spark, path):
+            self.mark(layer, table, version)
             return False
         df.write.mode("append").parquet(path)
+        self.mark(layer, table, version)
         return True
 
     def publish_keep_columns(self, df: DataFrame, layer: str, table: str) -> int:
