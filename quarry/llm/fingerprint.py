@@ -100,20 +100,20 @@ def digest(print_: Column) -> Column:
     return F.sha2(F.concat_ws(",", F.transform(F.concat(print_["whole"], print_["bits"]), lambda x: x.cast("string"))), 256)
 
 
-def with_next(docs: DataFrame, key: str, columns: list[str], parts: int | None = None) -> DataFrame:
+def with_next(docs: DataFrame, key: str, columns: list[str], tie: str, parts: int | None = None) -> DataFrame:
     """Add ``next``: a struct of ``columns`` from the row that follows in ascending ``key``; the last row gets the first.
 
     Rows are dealt into ranges of ``key`` cut at its quantiles, one shuffle in
     all, and each range also receives a copy of the row that follows its end.
-    Rows with equal keys follow each other in the order of their content's
-    hash; null keys come first.
+    Rows with equal keys follow each other in the order of the hash of ``tie``;
+    null keys come first.
     """
     parts = parts or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.approxQuantile(key, [i / parts for i in range(1, parts)], 0.2 / parts)
     cuts = sorted({int(c) for c in cuts})
     group = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]).cast("array<bigint>"), lambda c: c <= F.col(key)))
     rows = docs.withColumns({"_range": F.when(F.col(key).isNull(), F.lit(0)).otherwise(group) if cuts else F.lit(0),
-                             "_tie": F.xxhash64(*columns)})
+                             "_tie": F.xxhash64(tie)})
     # The first row of each range, at most one per cut: it follows the last row of the range before it.
     firsts = sorted(rows.groupBy("_range").agg(F.min(F.struct(key, "_tie")).alias("f")).collect(), key=lambda r: r["_range"])
     if not firsts:
@@ -140,7 +140,7 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     n = F.length("text")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - F.floor(n / 2).cast("int")),
                       F.substring(F.col("next.text"), F.lit(1), F.floor(n / 2).cast("int")))
-    return (with_next(own, "key", ["text", "print"])
+    return (with_next(own, "key", ["text", "print"], tie="text")
             .select("key", n.cast("long").alias("n_chars"), "print", F.col("next.print").alias("_next"), edited.alias("edited"))
             .withColumn("edited_print", fingerprint(F.col("edited")))
             .select(F.col("key").alias(key), "n_chars", "edited", "print", "edited_print",

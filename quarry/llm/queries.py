@@ -7,10 +7,12 @@ url, html). The jobs return short digests of what the operators make of each row
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import fingerprint, line_dedup, quality
+from quarry.llm import bpe, fingerprint, line_dedup, quality, token_files
 from quarry.sources.tables import read_table
 
 
@@ -22,6 +24,25 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
                         fingerprint.digest(F.col("edited_print")).alias("edited_fingerprint"), "near_edited", "near_next")
 
 
+def _tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every text encoded to word-level BPE ids and decoded again."""
+    return (bpe.encode_and_decode(read_table(spark, root, "documents", ["doc_id", "text"]), _tokenizer("word_bpe_49k.json"),
+                                  digests=True)
+            .withColumnsRenamed({"ids": "ids_sha256", "decoded": "decoded_sha256"}))
+
+
+def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Every text written to token files and read back: where it starts, its length and checksum."""
+    folder = token_files.new_folder(spark)
+    token_files.write_token_files(read_table(spark, root, "documents", ["doc_id", "text"]), _tokenizer("byte_bpe_50k.json"), folder)
+    return token_files.read_documents(spark, folder)
+
+
 def common_lines(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the lines that ten or more of them share."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
