@@ -12,10 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, fingerprint, line_dedup, quality, token_files
+from quarry.llm import bpe, fingerprint, html, language, line_dedup, quality, token_files
 from quarry.sources.tables import read_table
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = html.extract(read_table(spark, root, "pages", ["page_id", "url", "html"]))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every text and of an edited copy, and how alike text, copy and next document are."""
     found = fingerprint.compare_with_edits(read_table(spark, root, "documents", ["doc_id", "text"]))
@@ -54,3 +60,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return (quality.assess(read_table(spark, root, "documents", ["doc_id", "text"]))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every text by a network that learned from two thirds of the labelled documents."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "lang"])
+    model = language.train(docs.where(~language.held_out()).select("text", "lang"))
+    return (language.identify(docs, model)
+            .select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score"))
