@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, fingerprint, html, language, line_dedup, quality, token_files
+from quarry.llm import bpe, fingerprint, html, language, line_dedup, near_dup, quality, token_files
 from quarry.sources.tables import read_table
 
 
@@ -68,3 +68,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.where(~language.held_out()).select("text", "lang"))
     return (language.identify(docs, model)
             .select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Component of every document over links of at least 85 percent common three-word shingles."""
+    return near_dup.link(read_table(spark, root, "documents", ["doc_id", "text"]), size=3, percent=85)
