@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, fingerprint, html, language, line_dedup, near_dup, quality, token_files
+from quarry.llm import bpe, fingerprint, html, language, line_dedup, near_dup, packing, quality, substring_dedup, token_files
+from quarry.llm.text import words
 from quarry.sources.tables import read_table
 
 
@@ -73,3 +74,16 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Component of every document over links of at least 85 percent common three-word shingles."""
     return near_dup.link(read_table(spark, root, "documents", ["doc_id", "text"]), size=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the 13-word windows that a document with a smaller id holds too."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    left = substring_dedup.drop_repeated_passages(docs, length=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 words."""
+    bins = packing.pack(read_table(spark, root, "documents", ["doc_id", "text", "source"]))
+    return bins.select("bin_id", "n_words", F.explode("pieces").alias("piece")).select("piece.*", "bin_id", "n_words")
