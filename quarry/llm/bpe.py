@@ -163,6 +163,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text
                                     "ids": [r[1] for r in rows], "decoded": [r[2] for r in rows]})
 
     ids = "string" if digests else "array<int>"
-    out = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
-        run, f"key {kind}, n_tokens bigint, ids {ids}, decoded string")
-    return out.withColumnRenamed("key", key)
+    # Keys travel as text: pandas turns integers into floats where one is null.
+    out = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text")).mapInPandas(
+        run, f"key string, n_tokens bigint, ids {ids}, decoded string")
+    return out.select(F.col("key").cast(kind).alias(key), "n_tokens", "ids", "decoded")

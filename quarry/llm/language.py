@@ -144,8 +144,10 @@ def identify(docs: DataFrame, model: ByteCNN, key: str = "doc_id", text: str = "
                                     "lang_pred": np.where(known, np.array(net.labels, dtype=object)[mean.argmax(1)], UNKNOWN),
                                     "score": np.where(known, np.minimum(mean.max(1), 1.0), 0.0)})
 
-    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInPandas(run, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key))
+    # Keys travel as text: pandas turns integers into floats where one is null.
+    return (docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
+            .mapInPandas(run, "key string, lang_pred string, score double")
+            .select(F.col("key").cast(kind).alias(key), "lang_pred", "score"))
 
 
 def held_out(key: str = "doc_id"):

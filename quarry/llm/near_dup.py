@@ -210,7 +210,10 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80, miss: float = 1e-6,
                                     "digest": [hashlib.blake2b(s, digest_size=16).digest() for s in sets]})
 
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    source.mapInPandas(sketch, "key bigint, n_shingles bigint, digest binary, signature binary").write.parquet(f"{root}/sketches")
+    # Keys travel as text: pandas turns integers into floats where one is null.
+    (source.withColumn("key", F.col("key").cast("string"))
+     .mapInPandas(sketch, "key string, n_shingles bigint, digest binary, signature binary")
+     .withColumn("key", F.col("key").cast("long")).write.parquet(f"{root}/sketches"))
     sketches = spark.read.parquet(f"{root}/sketches")
     linked = sketches.where("n_shingles > 0 AND key IS NOT NULL")
     (linked.groupBy("digest").agg(F.min(F.struct("key", "signature")).alias("r"))

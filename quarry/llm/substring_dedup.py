@@ -137,9 +137,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id
 
     def send_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for keys, words, counts in read(batch[batch["key"].notna()], ("key",)):
+            for keys, words, counts in read(batch, ("key",)):
                 owner, _, hashes, _ = anchors(words, counts, length)
-                k, h, first, shared = _first_of_equal(keys.astype(np.int64)[owner], hashes)
+                k, h, first, shared = _first_of_equal(keys[owner], hashes)
                 yield _packed(k, h, shared, parts, np.uint32, int(keys[0]))
                 if (shared & first).any():
                     yield _packed(k[shared & first], h[shared & first], np.zeros((shared & first).sum(), bool), parts, np.uint32, 0)
@@ -156,7 +156,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id
                 starts = (place[hit, None] - np.arange(length - span + 1)).ravel()
                 own = np.repeat(owner[hit], length - span + 1)
                 fits = (starts >= (ends - counts)[own]) & (starts + length <= ends[own])
-                k, h, first, _ = _first_of_equal(keys.astype(np.int64)[own[fits]], hash_runs(words, length)[starts[fits]])
+                k, h, first, _ = _first_of_equal(keys[own[fits]], hash_runs(words, length)[starts[fits]])
                 if len(k):
                     yield _packed(k, h, ~first, parts, np.uint64, int(keys[0]))
 
@@ -182,15 +182,20 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id
         return (rows.groupBy("part").applyInPandas(_gather(kind, later_only), found)
                 .groupBy("key").agg(F.collect_list("found").alias("known")))
 
-    candidates = source.join(shared(source.mapInPandas(send_anchors, packed), np.uint32, False), "key", "left")
+    anchored = source.where("key IS NOT NULL").mapInPandas(send_anchors, packed)
+    # A left join without a filter, as the last one: both then use one shuffle of the texts.
+    candidates = (source.join(shared(anchored, np.uint32, False), "key", "left")
+                  .withColumn("key", F.coalesce("key", F.lit(0))))
     repeated = shared(candidates.mapInPandas(send_windows, packed), np.uint64, True)
+    out = source.join(repeated, "key", "left")
     rest = [c for c in docs.columns if c not in (key, text, "n_words", "n_removed")]
-    if not rest:
-        out = source.join(repeated, "key", "left")
-    else:
-        out = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.struct(*rest).alias("rest")).join(repeated, "key", "left")
+    if rest:
+        out = (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.struct(*rest).alias("rest"))
+               .join(repeated, "key", "left"))
+    # Keys travel as text: pandas turns integers into floats where one is null.
+    out = out.withColumn("key", F.col("key").cast("string"))
     kept = out.mapInPandas(remove, ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in out.schema if f.name not in ("known", "text")]
                                              + ["text string", "n_words bigint", "n_removed bigint"]))
-    order = [F.col("key").alias(key) if c == key else F.col("text").alias(text) if c == text else F.col(f"rest.`{c}`").alias(c)
-             for c in docs.columns if c not in ("n_words", "n_removed")]
-    return kept.select(*order, "n_words", "n_removed")
+    own = {key: F.col("key").cast(dict(docs.dtypes)[key]), text: F.col("text")}
+    return kept.select(*[(own[c] if c in own else F.col(f"rest.`{c}`")).alias(c)
+                         for c in docs.columns if c in own or c in rest], "n_words", "n_removed")

@@ -125,9 +125,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     store.create_dir(inner, recursive=True)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).repartitionByRange(parts, "key")
-     .sortWithinPartitions("key", "text").withColumn("part", F.spark_partition_id())
-     .mapInPandas(run, f"key {kind}, file string, part int, start bigint, n_tokens bigint")
-     .write.parquet(f"{folder}/index"))
+     .sortWithinPartitions("key", "text")
+     # Keys travel as text: pandas turns integers into floats where one is null.
+     .select(F.col("key").cast("string").alias("key"), "text", F.spark_partition_id().alias("part"))
+     .mapInPandas(run, "key string, file string, part int, start bigint, n_tokens bigint")
+     .withColumn("key", F.col("key").cast(kind)).write.parquet(f"{folder}/index"))
     return spark.read.parquet(f"{folder}/index").withColumnRenamed("key", key)
 
 
@@ -183,11 +185,11 @@ def read_documents(spark: SparkSession, folder: str, key: str = "doc_id") -> Dat
             yield pd.DataFrame({"key": batch["key"], "file": batch["file"], "in_file": batch["start"],
                                 "n_tokens": batch["n_tokens"], "ids_crc32": sums})
 
-    read = index.select("key", "file", "start", "n_tokens").mapInPandas(
-        run, f"key {kind}, file string, in_file bigint, n_tokens bigint, ids_crc32 bigint")
+    read = index.select(F.col("key").cast("string"), "file", "start", "n_tokens").mapInPandas(
+        run, "key string, file string, in_file bigint, n_tokens bigint, ids_crc32 bigint")
     # One row per file: as many as the write had tasks.
     return (read.join(F.broadcast(before), "file")
-            .select(F.col("key").alias(key), (F.col("before") + F.col("in_file")).alias("start"), "n_tokens", "ids_crc32"))
+            .select(F.col("key").cast(kind).alias(key), (F.col("before") + F.col("in_file")).alias("start"), "n_tokens", "ids_crc32"))
 
 
 def new_folder(spark: SparkSession) -> str:
