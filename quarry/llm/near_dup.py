@@ -37,6 +37,7 @@ from quarry.session import checkpoint_root, new_run_dir
 
 BANDS, ROWS = 24, 6            # a pair of similarity 0.85 shares no band with probability 1e-5, one of 0.8 with 6e-4
 STEP = 24                      # signature values compared at a time
+BLOCK = 1024                   # about as many members of a bucket are compared in one go
 
 
 def _functions() -> tuple[np.ndarray, np.ndarray]:
@@ -113,11 +114,55 @@ def components(edges: DataFrame) -> DataFrame:
         labels = moved.select("node", "comp")
 
 
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of rows that are sorted by ``keys``, also where a group spans batches."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        values = rows[keys].to_numpy()
+        starts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1)]
+        for a, b in zip(starts, starts[1:], strict=False):
+            yield rows.iloc[a:b]
+        rest = rows.iloc[starts[-1]:]
+    if rest is not None and len(rest):
+        yield rest
+
+
+def differing_pairs(group: pd.DataFrame, needed: list[tuple[int, int]], percent: int) -> Iterator[pd.DataFrame]:
+    """Pairs of one or two blocks in different components that may be similar enough.
+
+    After the signatures, the sets' 32-bit hashes are compared. Shortened hashes can only agree more often
+    than full ones, so no link is lost, and few pairs are left for the full sets.
+    """
+    sets = [np.frombuffer(x, np.uint32) for x in group["short"]]
+    sizes = np.array([len(x) for x in sets])
+    signatures = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(len(group), -1)
+    rep, comp, own = (group[c].to_numpy() for c in ("rep", "comp", "own"))
+    crossed = group["lo"].iloc[0] != group["hi"].iloc[0]
+    seen, least = needed[0]
+    for i in range(0, len(group), 32):
+        rows = slice(i, i + 32)
+        open_ = (comp[rows, None] != comp) & (rep[rows, None] < rep) & ((own[rows, None] != own) | (not crossed))
+        a, b = np.nonzero(open_)
+        if len(a) > 32:                     # first batch for all of them at once
+            a, b = np.nonzero(open_ & ((signatures[rows, None, :seen] == signatures[None, :, :seen]).sum(axis=2) >= least))
+        kept = may_reach(signatures[a + i], signatures[b], needed)
+        a, b = a[kept] + i, b[kept]
+        for x in np.unique(a):
+            others = b[a == x]
+            both = np.concatenate([sets[y] for y in others])
+            found = sets[x][np.minimum(np.searchsorted(sets[x], both), sizes[x] - 1)] == both
+            common = np.add.reduceat(found.astype(int), np.cumsum(sizes[others]) - sizes[others])
+            near = others[100 * common >= percent * (sizes[x] + sizes[others] - common)]
+            if len(near):
+                yield pd.DataFrame({"a": rep[x], "b": rep[near]})
+
+
 class Links:
     """Confirmed links between representatives, gathered over rounds of candidate pairs."""
 
-    def __init__(self, members: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int, miss: float):
-        self.members, self.signatures, self.sets = members, signatures, sets      # (bucket, rep), (rep, signature), (rep, shingles)
+    def __init__(self, members: DataFrame, sketches: DataFrame, percent: int, miss: float):
+        self.members, self.sketches = members, sketches                            # (bucket, rep), (rep, signature, shingles, short)
         self.percent, self.needed = percent, least_matches(percent / 100, miss)
         self.labels: DataFrame | None = None                                       # (node, comp)
 
@@ -141,20 +186,46 @@ class Links:
         self._confirm(pairs.select(F.least("rep", "v.p").alias("a"), F.greatest("rep", "v.p").alias("b")).distinct())
 
     def exhaustively(self) -> None:
-        """Compare all members of each mixed bucket that are in different components."""
+        """Compare all members of each mixed bucket that are in different components.
+
+        Signatures and shortened sets travel once per member, not once per pair. A large bucket is cut into blocks, and
+        each pair of blocks is a group of its own, so no task holds a whole bucket.
+        """
         rows = self._mixed().checkpoint()
-        other = rows.select("bucket", F.col("rep").alias("b"), F.col("comp").alias("other"))
-        pairs = rows.withColumnRenamed("rep", "a").join(other, "bucket").where("a < b AND comp <> other")
-        self._confirm(pairs.select("a", "b").distinct())
+        blocks = rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+        placed = (rows.join(blocks, "bucket").withColumn("own", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
+                  .join(self.sketches.select("rep", "signature", "short"), "rep")
+                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                  .select("bucket", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "own",
+                          "rep", "comp", "signature", "short"))
+        needed, percent = self.needed, self.percent
+
+        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for group in whole_groups(batches, ["bucket", "lo", "hi"]):
+                yield from differing_pairs(group, needed, percent)
+
+        self._verify(placed.repartition("bucket", "lo", "hi").sortWithinPartitions("bucket", "lo", "hi")
+                     .mapInPandas(compare, "a bigint, b bigint").distinct())
 
     def _confirm(self, pairs: DataFrame) -> None:
-        needed, percent = self.needed, self.percent
+        needed = self.needed
 
         def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 one, other = (np.frombuffer(b"".join(batch[c]), np.uint32).reshape(len(batch), -1) for c in ("sa", "sb"))
                 yield batch[["a", "b"]].iloc[may_reach(one, other, needed)]
 
+        self._verify(self._attach(pairs, "signature", ("sa", "sb")).select("a", "b", "sa", "sb").mapInPandas(prune, "a bigint, b bigint"))
+
+    def _attach(self, rows: DataFrame, value: str, names: tuple[str, str]) -> DataFrame:
+        for end, name in zip("ab", names, strict=True):
+            rows = rows.join(self.sketches.select(F.col("rep").alias(end), F.col(value).alias(name)), end)
+        return rows
+
+    def _verify(self, pairs: DataFrame) -> None:
+        """Link the pairs whose full shingle sets are similar enough."""
+        percent = self.percent
+
         def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 keep = []
@@ -164,13 +235,7 @@ class Links:
                     keep.append(100 * common >= percent * (len(x) + len(y) - common))
                 yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
 
-        def attach(rows: DataFrame, table: DataFrame, value: str, names: tuple[str, str]) -> DataFrame:
-            for end, name in zip("ab", names, strict=True):
-                rows = rows.join(table.select(F.col("rep").alias(end), F.col(value).alias(name)), end)
-            return rows
-
-        alive = attach(pairs, self.signatures, "signature", ("sa", "sb")).select("a", "b", "sa", "sb").mapInPandas(prune, "a bigint, b bigint")
-        edges = (attach(alive.checkpoint(), self.sets, "shingles", ("xa", "xb")).select("a", "b", "xa", "xb")
+        edges = (self._attach(pairs.checkpoint(), "shingles", ("xa", "xb")).select("a", "b", "xa", "xb")
                  .mapInPandas(compare, "a bigint, b bigint"))
         if self.labels is not None:
             edges = edges.union(self.labels.select("node", "comp").where("node <> comp"))
@@ -203,10 +268,13 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80, miss: float = 1e-6,
             yield pd.DataFrame({"bucket": total.view(np.int64).ravel(), "rep": np.repeat(batch["rep"].to_numpy(), BANDS)})
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        functions = _functions()
         for batch in batches:
             for a, b in slices([len(t or "") for t in batch["text"]], 1_000_000):
                 sets = [s.tobytes() for s in shingle_sets(list(batch["text"].iloc[a:b]), size)]
                 yield pd.DataFrame({"rep": batch["rep"].iloc[a:b], "shingles": sets,
+                                    "short": [np.sort((np.frombuffer(s, np.uint64) >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets],
+                                    "signature": [signature(np.frombuffer(s, np.uint64), functions).tobytes() for s in sets],
                                     "digest": [hashlib.blake2b(s, digest_size=16).digest() for s in sets]})
 
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
@@ -225,11 +293,11 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80, miss: float = 1e-6,
     found.join(shared, "bucket").write.parquet(f"{root}/members")
     members = spark.read.parquet(f"{root}/members")
     (source.join(members.select("rep").distinct(), F.col("key") == F.col("rep")).select("rep", "text")
-     .mapInPandas(full_sets, "rep bigint, shingles binary, digest binary")
+     .mapInPandas(full_sets, "rep bigint, shingles binary, short binary, signature binary, digest binary")
      .join(reps.select("rep", "digest"), ["rep", "digest"], "left_semi").dropDuplicates(["rep", "digest"])
      .write.parquet(f"{root}/sets"))
 
-    links = Links(members, reps, spark.read.parquet(f"{root}/sets"), percent, miss)
+    links = Links(members, spark.read.parquet(f"{root}/sets"), percent, miss)
     links.with_pivots(F.col("rep"))
     links.with_pivots(F.xxhash64("bucket", "rep"))
     links.exhaustively()
