@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -134,6 +135,12 @@ class WordBPE:
             yield " ".join([x[0] for x in found]), " ".join([x[1] for x in found]), sum([x[2] for x in found])
 
 
+@lru_cache(maxsize=1)
+def model_for(spec: str) -> WordBPE:
+    """The model of this Python worker, which keeps what it remembers from task to task."""
+    return WordBPE(spec)
+
+
 def encode_and_decode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
                       digests: bool = False) -> DataFrame:
     """Token ids and decoded text of every document: key, n_tokens, ids, decoded.
@@ -149,7 +156,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import hashlib
-        model = WordBPE(spec.value)
+        model = model_for(spec.value)
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
             for a, b in slices([len(t) for t in texts], 1_000_000):

@@ -18,6 +18,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from quarry.llm.text import slices
 from quarry.session import new_run_dir
 
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 _ODD_SPACE = re.compile(r"\s\s")
 
 
@@ -72,6 +73,12 @@ class Encoder:
         return [next(whole) if s is None else next(whole) + b"".join(map(self.known.__getitem__, s[1:])) for s in split]
 
 
+@lru_cache(maxsize=1)
+def encoder_for(spec: str) -> Encoder:
+    """The encoder of this Python worker, which keeps what it remembers from task to task."""
+    return Encoder(spec)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, length: int = 2048,
                       key: str = "doc_id", text: str = "text") -> DataFrame:
     """Write the files and their index; return the index: key, file, part, start (in the file), n_tokens.
@@ -89,7 +96,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         left = b""
         for batch in batches:
             if encoder is None:
-                encoder = Encoder(spec.value)
+                encoder = encoder_for(spec.value)
                 end = np.array([end_id], dtype=encoder.type).tobytes()
                 schema = pa.schema([("tokens", pa.list_(pa.from_numpy_dtype(encoder.type), length)),
                                     ("mask", pa.list_(pa.bool_(), length))])
