@@ -52,15 +52,12 @@ def typed_bronze(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def refresh_silver(spark: SparkSession, bronze_root: str, lake: Lake, entity: Entity, now: dt.datetime) -> int | None:
     """Upsert the bronze batches that silver has not seen yet; returns the new silver version, if any."""
-    try:
-        raw = bronze.read_bronze_entity(spark, bronze_root, entity.name)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
+    if not Lake(spark, bronze_root).exists("bronze", entity.name):
+        return None
+    raw = bronze.read_bronze_entity(spark, bronze_root, entity.name)
     last = lake.latest_version("silver", entity.name)
     seen = None if last is None else lake.read("silver", entity.name, last).agg(F.max("_batch_id")).first()[0]
-    batch = typed_bronze(raw if seen is None else raw.where(F.col("_batch") > seen), entity)
+    batch = typed_bronze(raw if seen is None else raw.where(F.col("_batch_id") > seen), entity)
     if seen is not None and batch.limit(1).count() == 0:
         return None
     return load_batch(lake, batch, entity, now)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.calendar import month_start
 from quarry.functions.parsing import email_key
-from quarry.operators.broadcast import broadcast_if_small
 from quarry.operators.ranking import rank_rows, second_highest, top_ties
 from quarry.plans.silver import refined
 from quarry.session import use_utc
@@ -184,7 +183,7 @@ def shared_email_pairs_report(customers: DataFrame) -> DataFrame:
 def sales_by_region_report(sales: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     per_product = (sales.where(F.col("ProductId").isNotNull()).groupBy("ProductId")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("Quantity").alias("q")))
-    regions = broadcast_if_small(countries.select(F.col("Country").alias("ManufacturedCountry"), "Region"))
+    regions = countries.select(F.col("Country").alias("ManufacturedCountry"), "Region")
     joined = per_product.join(products.select("ProductId", "ManufacturedCountry"), "ProductId").join(regions, "ManufacturedCountry")
     return joined.groupBy("Region").agg(F.sum("n").alias("sale_count"), F.sum("q").alias("total_quantity"))
 
@@ -193,18 +192,16 @@ def region_year_grid_report(countries: DataFrame, orders: DataFrame, sales: Data
     """Units per region and order year over the full grid of regions and years, 0 where nothing sold.
 
     The grid is the product of two small dimension sets (distinct regions of
-    the countries table and distinct calendar years), so the year set is
-    broadcast to build it; the facts are aggregated before they meet it.
+    the countries table and distinct calendar years); the facts are aggregated before they meet it.
     """
-    regions_of = broadcast_if_small(countries.where(F.col("Region").isNotNull())
-                                    .select(F.col("Country").alias("ManufacturedCountry"), "Region"))
+    regions_of = countries.where(F.col("Region").isNotNull()).select(F.col("Country").alias("ManufacturedCountry"), "Region")
     years = _dated(orders).select(F.year("Date").alias("year"))
     per_order = _dated(orders).select("OrderId", F.year("Date").alias("year"))
     per_product_year = (sales.select("OrderId", "ProductId", "Quantity").join(per_order, "OrderId")
                         .groupBy("ProductId", "year").agg(F.sum("Quantity").alias("q")))
     facts = (per_product_year.join(products.select("ProductId", "ManufacturedCountry"), "ProductId")
              .join(regions_of, "ManufacturedCountry").groupBy("Region", "year").agg(F.sum("q").alias("units")))
-    grid = regions_of.select("Region").distinct().crossJoin(broadcast_if_small(years.distinct()))
+    grid = regions_of.select("Region").distinct().crossJoin(years.distinct())
     return grid.join(facts, ["Region", "year"], "left").select(
         "Region", "year", F.coalesce("units", F.lit(0)).cast("long").alias("units"))
 

@@ -35,11 +35,11 @@ def last_version(history: DataFrame) -> int:
     return int(history.agg(F.max(SALARY.version)).first()[0])
 
 
-def _append_version(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
-    """Append one version's history rows to the lake's salary history and return them as written."""
-    lake = Lake(spark, new_run_dir(spark, job))
-    lake.publish(rows, "history", "salary_changes")
-    return lake.read("history", "salary_changes")
+def open_history(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
+    """The lake's salary history, which starts as a copy of the raw one and grows by a version per change."""
+    if not lake.exists("history", "salary_changes"):
+        lake.publish(load_history(spark, root), "history", "salary_changes")
+    return lake.read_all("history", "salary_changes")
 
 
 def as_of_version(spark: SparkSession, root: str, version: int = 200) -> DataFrame:
@@ -53,12 +53,15 @@ def as_of_time(spark: SparkSession, root: str, at: dt.datetime = dt.datetime(202
     return H.as_of_time(load_history(spark, root), SALARY, at)
 
 
-def restore_version(spark: SparkSession, root: str, target: int = 100, now: dt.datetime | None = None) -> DataFrame:
+def restore_version(spark: SparkSession, root: str, target: int = 100, now: dt.datetime | None = None,
+                    lake: Lake | None = None) -> DataFrame:
     """History rows of a new RESTORE version making version ``target`` current; appended to the history."""
     use_utc(spark)
-    hist = load_history(spark, root)
+    lake = lake or Lake(spark, new_run_dir(spark, "salary-restore"))
+    hist = open_history(spark, root, lake)
     rows = H.restore_rows(hist, SALARY, target, last_version(hist), now or run_instant())
-    return _append_version(spark, rows.select(*SALARY.columns), "salary-restore")
+    lake.publish(rows.select(*SALARY.columns), "history", "salary_changes")
+    return lake.read("history", "salary_changes")
 
 
 def history_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -114,33 +117,38 @@ def delete_rows(state: DataFrame, cond) -> DataFrame:
     return state.where(~F.coalesce(cond, F.lit(False)))
 
 
-def _record(spark, hist, old, new, m, operation, job, now):
+def _record(lake: Lake, old: DataFrame, new: DataFrame, last: int, operation: str, now: dt.datetime | None) -> None:
+    """Append what turns the current state ``old`` into ``new`` to the history, as version ``last`` + 1."""
     changes = H.diff_states(old, new, SALARY.keys, SALARY.payload)
-    _append_version(spark, H.changes_as_history(changes, SALARY, m + 1, now or run_instant(), operation), job)
+    lake.publish(H.changes_as_history(changes, SALARY, last + 1, now or run_instant(), operation), "history", "salary_changes")
 
 
 def update_where(spark: SparkSession, root: str, below: float = 2000.0, raise_by: float = 100.0,
-                 now: dt.datetime | None = None) -> DataFrame:
+                 now: dt.datetime | None = None, lake: Lake | None = None) -> DataFrame:
     """Raise salaries under ``below`` by ``raise_by``; the change is appended as a new version."""
     use_utc(spark)
-    hist = load_history(spark, root)
+    lake = lake or Lake(spark, new_run_dir(spark, "salary-update"))
+    hist = open_history(spark, root, lake)
     cur, m = _current(hist)
     new = update_rows(cur, F.col("salary") < below, {"salary": F.col("salary") + raise_by})
-    _record(spark, hist, cur, new, m, "UPDATE", "salary-update", now)
+    _record(lake, cur, new, m, "UPDATE", now)
     return new
 
 
-def delete_where(spark: SparkSession, root: str, below: float = 1500.0, now: dt.datetime | None = None) -> DataFrame:
+def delete_where(spark: SparkSession, root: str, below: float = 1500.0, now: dt.datetime | None = None,
+                 lake: Lake | None = None) -> DataFrame:
     """Delete rows with a salary under ``below``; the change is appended as a new version."""
     use_utc(spark)
-    hist = load_history(spark, root)
+    lake = lake or Lake(spark, new_run_dir(spark, "salary-delete"))
+    hist = open_history(spark, root, lake)
     cur, m = _current(hist)
     new = delete_rows(cur, F.col("salary") < below)
-    _record(spark, hist, cur, new, m, "DELETE", "salary-delete", now)
+    _record(lake, cur, new, m, "DELETE", now)
     return new
 
 
-def merge_upsert(spark: SparkSession, root: str, target_version: int = 300, now: dt.datetime | None = None) -> DataFrame:
+def merge_upsert(spark: SparkSession, root: str, target_version: int = 300, now: dt.datetime | None = None,
+                 lake: Lake | None = None) -> DataFrame:
     """Merge later changes into the table as of ``target_version``, marking each id's action.
 
     The source is, per id, its latest non-deleted change after the target
@@ -148,11 +156,12 @@ def merge_upsert(spark: SparkSession, root: str, target_version: int = 300, now:
     merging the same source into the result again changes nothing.
     """
     use_utc(spark)
-    hist = load_history(spark, root)
+    lake = lake or Lake(spark, new_run_dir(spark, "salary-merge"))
+    hist = open_history(spark, root, lake)
     target = H.as_of_version(hist, SALARY, target_version)
     later = hist.where((F.col("version") > target_version) & ~F.col("deleted"))
     source = latest_per_key(later, "id", ["version"], ["name", "salary"]).select(*STATE_COLUMNS)
     merged = U.merge_upsert(target, source, "id", action_col="action")
-    m = last_version(hist)
-    _record(spark, hist, target, merged.select(*STATE_COLUMNS), m, "MERGE", "salary-merge", now)
+    current, last = _current(hist)
+    _record(lake, current, merged.select(*STATE_COLUMNS), last, "MERGE", now)
     return merged

@@ -95,9 +95,9 @@ def publish_bucketed(lake: Lake, df: DataFrame, entity: Entity, version: int, bu
     """Write ``df`` as silver version ``version``, bucketed and sorted on the key."""
     _ensure_schema(lake)
     (df.write.mode("errorifexists").format("parquet").bucketBy(buckets, entity.key).sortBy(entity.key)
-     .option("path", lake.version_dir("silver", entity.name, version))
+     .option("path", path := lake.new_dir("silver", entity.name, version))
      .saveAsTable(_version_table(lake, entity, version)))
-    lake.mark("silver", entity.name, version)
+    lake.mark("silver", entity.name, version, path)
     return version
 
 

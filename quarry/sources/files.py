@@ -25,16 +25,22 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fals
     """
     out = df.repartition(1) if single_file else df
     (out.write.mode("errorifexists").option("header", header).option("sep", sep)
-     .option("quote", '"').option("escape", '"').option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .options(**CSV_FORMAT).option("emptyValue", "")
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
+#: How delimited text is written and read: RFC 4180 quotes, spaces kept.
+CSV_FORMAT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",",
-             infer: bool = False) -> DataFrame:
-    """Read delimited text with a header: with a declared schema, with inferred types, or all as text."""
-    r = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-         .option("multiLine", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+             infer: bool = False, line_breaks: bool = False) -> DataFrame:
+    """Read delimited text with a header: with a declared schema, with inferred types, or all as text.
+
+    ``line_breaks`` is for files whose quoted values hold line breaks; such a
+    file is read by one task, others are split among many.
+    """
+    r = (spark.read.options(**CSV_FORMAT).option("header", True).option("sep", sep).option("multiLine", line_breaks))
     if schema:
         r = r.schema(schema)
     elif infer:

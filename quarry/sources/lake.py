@@ -1,19 +1,21 @@
-"""Tables kept as numbered version folders: ``<root>/<layer>/<table>/_v=<n>/``.
-
-A small log beside them (``_versions``) records each version once its files
-are complete, so finding the current version reads that log instead of
-listing every data file, and a half-written version is never current.
-
-Every write goes to a folder no earlier write used, so a failed write never
-damages the current version and nothing is ever deleted: "overwrite" means
-publishing a new version whose rows replace the old ones for readers, and the
-old folders stay readable (time travel) until an operator expires them. Spark
-refuses to overwrite a path that the same query reads; writing each version to
-its own folder is what lets an upsert read version n and write version n + 1.
+"""Tables kept as numbered versions, each in a folder of its own below ``<root>/<layer>/<table>/``.
+
+Every attempt to write a version gets a new folder, and a small log beside the
+folders (``_versions``) names the one that counts once its files are complete.
+So an unfinished attempt is never read, blocks no later one and needs no
+clean-up, and a replayed micro-batch that finds its version in the log changes
+nothing. This rests on the log alone, not on marker files of the writer.
+
+Nothing is ever deleted: "overwrite" means publishing a new version whose rows
+replace the old ones for readers, and the old folders stay readable (time
+travel) until an operator expires them. As a version has its own folder, an
+upsert can read version n while it writes version n + 1.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,31 +28,38 @@ class Lake:
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def version_dir(self, layer: str, table: str, version: int) -> str:
-        return f"{self.table_dir(layer, table)}/_v={version}"
-
-    def _log_dir(self, layer: str, table: str) -> str:
-        return f"{self.table_dir(layer, table)}/_versions"
-
-    def mark(self, layer: str, table: str, version: int) -> None:
-        """Record ``version`` as published; called only after its files are completely written."""
-        (self.spark.range(1).select(F.lit(version).cast("long").alias("version"))
-         .coalesce(1).write.mode("append").json(f"{self._log_dir(layer, table)}/{version}"))
-
-    def latest_version(self, layer: str, table: str) -> int | None:
-        """Greatest published version, or None when the table does not exist yet.
+    def new_dir(self, layer: str, table: str, version: int) -> str:
+        """A folder that no other attempt uses, for writing ``version``."""
+        return f"{self.table_dir(layer, table)}/v{version}-{uuid.uuid4().hex[:12]}"
 
-        Reads the small log of published versions, so the cost grows with the
-        number of versions, not with the number of data files.
-        """
+    def _published(self, layer: str, table: str) -> dict[int, str]:
+        """Folder of each published version, from the log; its size grows with versions, not with data files."""
+        log = f"{self.table_dir(layer, table)}/_versions"
         try:
-            log = self.spark.read.schema("version long").option("recursiveFileLookup", True).json(self._log_dir(layer, table))
+            rows = (self.spark.read.schema("version long, folder string").option("recursiveFileLookup", True).json(log)
+                    .groupBy("version").agg(F.min("folder").alias("folder")).collect())
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err):
-                return None
+                return {}
             raise
-        row = log.agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        return {r["version"]: f"{self.table_dir(layer, table)}/{r['folder']}" for r in sorted(rows)}
+
+    def version_dir(self, layer: str, table: str, version: int) -> str:
+        """Folder that holds a published version."""
+        return self._published(layer, table)[version]
+
+    def mark(self, layer: str, table: str, version: int, path: str) -> None:
+        """Record ``path`` as the folder of ``version``; called only after its files are completely written."""
+        (self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(path.rsplit("/", 1)[1]).alias("folder"))
+         .coalesce(1).write.mode("append").json(f"{self.table_dir(layer, table)}/_versions/{version}"))
+
+    def latest_version(self, layer: str, table: str) -> int | None:
+        """Greatest published version, or None when the table does not exist yet."""
+        return max(self._published(layer, table), default=None)
+
+    def _next_version(self, layer: str, table: str) -> int:
+        last = self.latest_version(layer, table)
+        return 0 if last is None else last + 1
 
     def exists(self, layer: str, table: str) -> bool:
         return self.latest_version(layer, table) is not None
@@ -62,22 +71,25 @@ class Lake:
                 raise FileNotFoundError(f"table {layer}.{table} has no version under {self.root}")
         return self.spark.read.parquet(self.version_dir(layer, table, version))
 
+    def read_all(self, layer: str, table: str) -> DataFrame:
+        """The rows of all versions together, for tables whose versions only add rows; columns are the union over them."""
+        folders = self._published(layer, table).values()
+        if not folders:
+            raise FileNotFoundError(f"table {layer}.{table} has no version under {self.root}")
+        return self.spark.read.option("mergeSchema", True).parquet(*folders)
+
     def publish(self, df: DataFrame, layer: str, table: str, version: int | None = None) -> int:
-        """Write ``df`` as the next version (or ``version``); fails if that folder exists."""
-        if version is None:
-            last = self.latest_version(layer, table)
-            version = 0 if last is None else last + 1
-        df.write.mode("errorifexists").parquet(self.version_dir(layer, table, version))
-        self.mark(layer, table, version)
+        """Write ``df`` as the next version (or ``version``) and return its number."""
+        version = self._next_version(layer, table) if version is None else version
+        df.write.parquet(path := self.new_dir(layer, table, version))
+        self.mark(layer, table, version, path)
         return version
 
     def publish_with(self, write, layer: str, table: str) -> str:
         """Call ``write(folder)`` for the next version's new folder (any format); returns the folder."""
-        last = self.latest_version(layer, table)
-        version = 0 if last is None else last + 1
-        path = self.version_dir(layer, table, version)
-        write(path)
-        self.mark(layer, table, version)
+        version = self._next_version(layer, table)
+        write(path := self.new_dir(layer, table, version))
+        self.mark(layer, table, version, path)
         return path
 
     def register(self, layer: str, table: str, version: int | None = None) -> str:
@@ -103,12 +115,9 @@ class Lake:
 
     def publish_once(self, df: DataFrame, layer: str, table: str, version: int) -> bool:
         """Publish ``version`` unless it is already committed (a replayed micro-batch); True if written."""
-        path = self.version_dir(layer, table, version)
-        if committed(self.spark, path):
-            self.mark(layer, table, version)
+        if version in self._published(layer, table):
             return False
-        df.write.mode("append").parquet(path)
-        self.mark(layer, table, version)
+        self.publish(df, layer, table, version)
         return True
 
     def publish_keep_columns(self, df: DataFrame, layer: str, table: str) -> int:
@@ -123,17 +132,6 @@ class Lake:
         return self.publish(df, layer, table)
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its success marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return False
-        raise
-
-
 def with_columns_of(df: DataFrame, schema) -> DataFrame:
     """``df`` padded with typed nulls for the fields of ``schema`` it lacks (old columns first)."""
     have = {c.lower() for c in df.columns}

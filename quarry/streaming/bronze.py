@@ -5,8 +5,8 @@ Each micro-batch of newly landed lines is parsed once. Readable lines go to
 table's schema is the union over batches, read with ``mergeSchema``), plus the
 source file, line number and batch; unreadable lines go to ``quarantine``
 with their file and line. Entity rows carry their lineage: source file, line,
-micro-batch number and ingest instant. Every batch writes its own folders and skips them
-when a restart replays it, so a line lands once however often the job stops.
+micro-batch number and ingest instant. Every batch is a version of the
+tables it adds to, published once, so a line lands once however often the job stops.
 """
 
 from __future__ import annotations
@@ -14,24 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.lake import committed
+from quarry.sources.lake import Lake
 from quarry.sources.landing import parse_lines
 from quarry.streaming.files import read_landed_lines, run_available
 
 
-def _write_once(df: DataFrame, path: str) -> None:
-    if not committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
-
-
 def write_bronze_batch(batch: DataFrame, epoch: int, root: str) -> None:
     """Split one micro-batch of landed lines into parsed rows, entity tables and quarantine."""
+    lake = Lake(batch.sparkSession, root)
     parsed = parse_lines(batch).persist()
     try:
         good = parsed.where(F.col("fields").isNotNull())
-        _write_once(good.select("entity", "path", "line_number", "fields"), f"{root}/lines/_batch={epoch}")
-        _write_once(parsed.where(F.col("fields").isNull()).select("path", "line_number", "line"),
-                    f"{root}/quarantine/_batch={epoch}")
+        lake.publish_once(good.select("entity", "path", "line_number", "fields"), "raw", "lines", epoch)
+        lake.publish_once(parsed.where(F.col("fields").isNull()).select("path", "line_number", "line"), "raw", "quarantine", epoch)
         # The keys present in this batch, per entity: the columns its bronze tables gain.
         keys = good.select("entity", F.explode(F.map_keys("fields")).alias("k")).distinct().collect()
         by_entity: dict[str, list[str]] = {}
@@ -42,7 +37,7 @@ def write_bronze_batch(batch: DataFrame, epoch: int, root: str) -> None:
                 *[F.col("fields")[c].alias(c) for c in sorted(cols)],
                 F.col("path").alias("_source_file"), F.col("line_number").alias("_line_number"),
                 F.lit(epoch).cast("long").alias("_batch_id"), F.current_timestamp().alias("_ingested_at"))
-            _write_once(rows, f"{root}/bronze/{entity}/_batch={epoch}")
+            lake.publish_once(rows, "bronze", entity, epoch)
     finally:
         parsed.unpersist()
 
@@ -58,12 +53,12 @@ def ingest_bronze(spark: SparkSession, pattern: str, root: str, checkpoint: str,
 
 def read_bronze_entity(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """One entity's bronze table: a text column per key seen so far, null where a batch lacked it."""
-    return spark.read.option("mergeSchema", True).parquet(f"{root}/bronze/{entity}")
+    return Lake(spark, root).read_all("bronze", entity)
 
 
 def read_parsed_lines(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/lines").select("entity", "path", "line_number", "fields")
+    return Lake(spark, root).read_all("raw", "lines").select("entity", "path", "line_number", "fields")
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/quarantine").select("path", "line_number", "line")
+    return Lake(spark, root).read_all("raw", "quarantine").select("path", "line_number", "line")

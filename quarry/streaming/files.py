@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.sources.files import CSV_FORMAT
+
 # The part of a file's location that names it inside the landing zone.
 LANDING_RELATIVE = r"(landing/.+)$"
 
@@ -67,8 +69,8 @@ def ingest_landed_files(spark: SparkSession, pattern: str, table_dir: str, check
 def ingest_csv(spark: SparkSession, pattern: str, schema: str, table_dir: str, checkpoint: str,
                sep: str = ";", max_files_per_trigger: int | None = None) -> DataFrame:
     """Load delimited exports with a header and a declared schema, only files not loaded before."""
-    reader = (spark.readStream.schema(schema).option("header", True).option("sep", sep)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    reader = (spark.readStream.schema(schema).options(**CSV_FORMAT).option("header", True).option("sep", sep)
+              .option("multiLine", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     append_files(reader.csv(pattern), table_dir, checkpoint)

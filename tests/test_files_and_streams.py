@@ -90,7 +90,7 @@ def test_csv_round_trip_keeps_quotes_separators_and_line_breaks(spark, scratch):
     df = spark.createDataFrame(rows, "id long, a string, b string, c string, d string")
     files.write_csv(df, f"{scratch}/csv", single_file=True)
     assert len([f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")]) == 1
-    back = files.read_csv(spark, f"{scratch}/csv", schema="id long, a string, b string, c string, d string")
+    back = files.read_csv(spark, f"{scratch}/csv", schema="id long, a string, b string, c string, d string", line_breaks=True)
     got = sorted(tuple(r) for r in back.collect())
     assert got == [(1, 'a "quoted", text', "x|y>z", "line1\nline2", None), (2, None, None, "  padded  ", "[{\"c\":\"r,g\"}]")]
 
