@@ -37,6 +37,15 @@ class Rule:
     rejects: Callable[[Column, Column], Column]
 
 
+def _run_hashes(hashes: Column, window: int, body: Callable[[Column], Column], done: int = 1) -> Column:
+    """``body`` of the hashes of all runs of ``window`` items, joined from the hashes of runs half as long."""
+    if done == window:
+        return let(F.slice(hashes, 1, F.size(hashes) - (window - 1)), body)
+    step = min(done, window - done)
+    longer = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step)))
+    return let(longer, lambda h: _run_hashes(h, window, body, done + step))
+
+
 def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
     """How many words lie in a run of ``window`` words that the text holds at least twice (first occurrence included).
 
@@ -57,10 +66,8 @@ def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
             lambda x: x["i"])), covered))
 
     def count(words_hashed: Column) -> Column:
-        windows = F.transform(F.sequence(F.lit(1), F.size(words_hashed) - (window - 1)),
-                              lambda i: F.xxhash64(F.slice(words_hashed, i, window)))
-        return let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long"))
-                   .otherwise(repeated(h)))
+        return _run_hashes(words_hashed, window, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long"))
+                           .otherwise(repeated(h)))
 
     return F.when(F.size(tokens) < window, F.lit(0).cast("long")).otherwise(
         let(F.transform(tokens, lambda w: F.xxhash64(w)), count))
@@ -93,7 +100,7 @@ def too_repetitive(n_words: Column, n_repeat_words: Column) -> Column:
 #: Marks that stand in more than a tenth of the words, text mostly in capitals, shouting, and word lengths of no language.
 STYLE_RULES = (
     Rule("symbols", lambda text, n: 10 * F.regexp_count(text, F.lit(SYMBOLS)) > n),
-    Rule("capitals", lambda text, n: 2 * F.regexp_count(text, F.lit("\\p{Lu}")) > F.regexp_count(text, F.lit("\\p{L}"))),
+    Rule("capitals", lambda text, n: 2 * F.regexp_count(text, F.lit("\\p{Lu}")) > F.length(F.regexp_replace(text, "\\P{L}+", ""))),
     Rule("exclamations", lambda text, n: 10 * F.regexp_count(text, F.lit("!")) > 3 * n),
     Rule("word_length", lambda text, n: ~(F.length(text) - count_spaces(text)).between(2 * n, 15 * n)),
 )
@@ -149,4 +156,4 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """Only the documents that no rule rejects, with their columns unchanged."""
     rules = order_rules(docs, (*BASE_RULES, *STYLE_RULES), text)
     body = F.coalesce(F.col(text), F.lit(""))
-    return docs.where(first_failure(rules, body, F.size(words(body))).isNull())
+    return docs.where(let(F.size(words(body)), lambda n: first_failure(rules, body, n)).isNull())
