@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 _T = "_t_"
 _S = "_s_"
@@ -85,13 +86,20 @@ def tgt(c: str) -> Column:
     return F.col(_T + c)
 
 
+def _fits(given: DataType, wanted: DataType) -> bool:
+    return given == wanted or isinstance(given, NumericType) and isinstance(wanted, NumericType)
+
+
 def insert_by_position(target: DataFrame, rows: DataFrame) -> DataFrame:
     """``target`` with ``rows`` appended by column position, each value cast to the target column's type.
 
-    The casts follow the session's store-assignment rules (ANSI by default: a
-    value that does not fit fails the job rather than turning into null).
+    Numbers fit any number type, other values only their own type; a batch that doesn't fit is
+    refused. With ANSI casts (the default) a number out of range fails the job.
     """
     if len(rows.columns) != len(target.columns):
         raise ValueError(f"{len(rows.columns)} values for {len(target.columns)} columns")
+    for given, wanted in zip(rows.schema.fields, target.schema.fields):
+        if not _fits(given.dataType, wanted.dataType):
+            raise ValueError(f"{given.name} ({given.dataType.simpleString()}) doesn't fit {wanted.name} ({wanted.dataType.simpleString()})")
     cast = rows.select(*[F.col(r).cast(f.dataType).alias(f.name) for r, f in zip(rows.columns, target.schema.fields)])
     return target.unionByName(cast)

@@ -165,3 +165,22 @@ def merge_upsert(spark: SparkSession, root: str, target_version: int = 300, now:
     current, last = _current(hist)
     _record(lake, current, merged.select(*STATE_COLUMNS), last, "MERGE", now)
     return merged
+
+
+def insert_values(spark: SparkSession, root: str, raise_by: float = 100.0, now: dt.datetime | None = None,
+                  lake: Lake | None = None) -> DataFrame:
+    """Take back everyone who has left, at their last salary plus ``raise_by``, by an insert by position.
+
+    The inserted rows are appended to the history as a new version. Returns the table at that
+    version, each row with the version that last wrote it.
+    """
+    use_utc(spark)
+    lake = lake or Lake(spark, new_run_dir(spark, "salary-insert"))
+    hist = open_history(spark, root, lake)
+    cur, m = _current(hist)
+    left = latest_per_key(hist, "id", ["version"], ["deleted", "name", "salary"]).where("deleted")
+    batch = left.select(F.col("id").alias("staff_no"), F.col("name").alias("label"),
+                        (F.col("salary").cast("double") + raise_by).alias("pay"))
+    _record(lake, cur, U.insert_by_position(cur.select(*STATE_COLUMNS), batch), m, "WRITE", now)
+    written = latest_per_key(lake.read_all("history", "salary_changes"), "id", ["version"], ["deleted", "name", "salary"])
+    return written.where("NOT deleted").select(*STATE_COLUMNS, "version")

@@ -85,7 +85,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def file_detail(df: DataFrame) -> DataFrame:
-    """Per data file of a file-based table: its path, byte size and row count (from file metadata)."""
-    return df.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")) \
-        .groupBy("file").agg(F.max("bytes").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """Number and total bytes of a table's data files, from the file listing: no file is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return found.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))

@@ -96,3 +96,23 @@ def test_summary(spark):
     s = {r["version"]: tuple(r)[1:] for r in H.summary(hist(spark, TIMELINE), SALARY).collect()}
     assert s[1][1:] == ("WRITE", 2, 0, 2)
     assert s[4][1:] == ("DELETE", 0, 1, 1)
+
+
+def test_insert_brings_back_all_who_left(spark, sf001):
+    from quarry.plans import salary
+    hist = salary.load_history(spark, sf001)
+    last = salary.last_version(hist)
+    before = {r.id: r for r in salary.H.as_of_version(hist, salary.SALARY, last).collect()}
+    after = {r.id: r for r in salary.insert_values(spark, sf001).collect()}
+    assert after.keys() == {r.id for r in hist.select("id").distinct().collect()}
+    assert {i for i, r in after.items() if r.version == last + 1} == after.keys() - before.keys() != set()
+    assert all((after[i].name, after[i].salary) == (r.name, r.salary) for i, r in before.items())
+
+
+def test_table_detail_counts_files_and_rows(spark, tmp_path):
+    from quarry.plans.quality import table_detail
+    spark.range(10).repartition(3).write.parquet(f"{tmp_path}/ids.parquet")
+    spark.range(0).write.parquet(f"{tmp_path}/none.parquet")
+    got = {r.table_name: r for r in table_detail(spark, str(tmp_path), ["ids", "none"]).collect()}
+    assert (got["ids"].files, got["ids"].rows, got["none"].rows) == (3, 10, 0)
+    assert got["ids"].bytes == sum(f.stat().st_size for f in (tmp_path / "ids.parquet").glob("part-*"))

@@ -140,3 +140,5 @@ def test_insert_by_position_casts_to_the_table_types(spark):
     assert rows(out) == [(1, "Ann", 3500.0), (2, "Bob", 1200.0), (3, "Cy", None)]
     with pytest.raises(ValueError):
         insert_by_position(table, new.select("a"))
+    with pytest.raises(ValueError):
+        insert_by_position(table, new.select("b", "b", "c"))

@@ -42,3 +42,10 @@ def test_week_year_and_labels(spark):
     days = [dt.date(2024, 12, 30), dt.date(2024, 12, 28), dt.date(2025, 1, 4), dt.date(2021, 1, 1)]
     assert one_col(spark, days, "date", week_year) == [2025, 2024, 2025, 2021]
     assert one_col(spark, days, "date", month_year) == ["Dec-2024", "Dec-2024", "Jan-2025", "Jan-2021"]
+
+
+def test_json_fields_keep_numbers_as_sent(spark):
+    vals = ['{"Price":1.50,"n":-0,"Big":1e3,"Text":"a \\" 2.50, b","Sub":{"x":[1,2]},"None":null,"Yes":true}', '{"a":01.5}', '{"a":1.5', "2.50"]
+    got = one_col(spark, vals, "string", json_fields)
+    assert got[0] == {"Price": "1.50", "N": "-0", "Big": "1e3", "Text": 'a " 2.50, b', "Sub": '{"x":[1,2]}', "None": None, "Yes": "true"}
+    assert got[1:] == [None, None, None]
