@@ -3,9 +3,10 @@
 Each ``*_report`` function takes refined DataFrames and returns the report;
 the ``(spark, root)`` job of the same name reads the bronze tables under
 ``root`` and refines them first. Sales meet the skewed best-selling product on
-``ProductId``, so every join to products happens after sales are aggregated
-per product (map-side partial aggregation collapses the hot key before the
-shuffle).
+``ProductId``, so joins to products happen after sales are aggregated per
+product where that shrinks them (map-side partial aggregation collapses the hot
+key before the shuffle). Monthly units need the customer of each sale as well,
+which leaves nearly every row; there, adaptive execution splits the hot key.
 """
 
 from __future__ import annotations
@@ -31,12 +32,9 @@ def _dated(orders: DataFrame) -> DataFrame:
 def monthly_units_per_country_report(sales: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Units, sale rows and distinct buying customers per order month and manufacturing country."""
     dated = _dated(orders).select("OrderId", "CustomerId", month_start(F.col("Date")).alias("month"))
-    per_product = (sales.select("OrderId", "ProductId", "Quantity").join(dated, "OrderId")
-                   .groupBy("month", "ProductId", "CustomerId")
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum("Quantity").alias("q")))
-    with_country = per_product.join(products.select("ProductId", "ManufacturedCountry"), "ProductId")
-    per_customer = (with_country.groupBy("month", "ManufacturedCountry", "CustomerId")
-                    .agg(F.sum("n").alias("n"), F.sum("q").alias("q")))
+    made = sales.select("OrderId", "ProductId", "Quantity").join(products.select("ProductId", "ManufacturedCountry"), "ProductId")
+    per_customer = (made.join(dated, "OrderId").groupBy("month", "ManufacturedCountry", "CustomerId")
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum("Quantity").alias("q")))
     return per_customer.groupBy("month", "ManufacturedCountry").agg(
         F.sum("n").alias("sale_count"), F.sum("q").alias("units"), F.count("CustomerId").alias("customers"))
 
