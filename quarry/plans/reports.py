@@ -178,6 +178,24 @@ def shared_email_pairs_report(customers: DataFrame) -> DataFrame:
             .select("customer_a", "customer_b", "email"))
 
 
+def products_bought_together_report(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of product names that share orders, with the lift over chance.
+
+    An order's basket holds each name once, so the pairs that one order gives are all rows of the report.
+    """
+    named = products.where(F.col("Name").isNotNull()).select("ProductId", "Name")
+    baskets = (sales.where(F.col("OrderId").isNotNull()).select("OrderId", "ProductId").distinct()
+               .join(named, "ProductId").select("OrderId", "Name").distinct())
+    held = baskets.groupBy("Name").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.agg(F.countDistinct("OrderId").alias("total"))
+    a, b = (baskets.select("OrderId", F.col("Name").alias(c)) for c in ("name_a", "name_b"))
+    pairs = a.join(b, "OrderId").where("name_a < name_b").groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("baskets_both"))
+    counted = (pairs.join(held.select(F.col("Name").alias("name_a"), F.col("n").alias("baskets_a")), "name_a")
+               .join(held.select(F.col("Name").alias("name_b"), F.col("n").alias("baskets_b")), "name_b").crossJoin(total))
+    lift = F.col("baskets_both").cast("double") * F.col("total") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return counted.select("name_a", "name_b", "baskets_a", "baskets_b", "baskets_both", lift.alias("lift"))
+
+
 def sales_by_region_report(sales: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     per_product = (sales.where(F.col("ProductId").isNotNull()).groupBy("ProductId")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("Quantity").alias("q")))
@@ -299,3 +317,8 @@ def sales_by_region(spark: SparkSession, root: str) -> DataFrame:
 def region_year_grid(spark: SparkSession, root: str) -> DataFrame:
     """Units per region and order year, every combination present."""
     return region_year_grid_report(*_r(spark, root, COUNTRIES, ORDERS, SALES, PRODUCTS))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought in the same order more or less often than chance would have it."""
+    return products_bought_together_report(*_r(spark, root, SALES, PRODUCTS))

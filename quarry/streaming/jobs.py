@@ -69,3 +69,14 @@ def catalogue_stream(spark: SparkSession, pattern: str, lake: Lake, checkpoint:
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The current book catalogue, maintained from change files as they arrive."""
     return apply_changes_stream(spark, book_change_stream(spark, pattern, max_files_per_trigger), lake, checkpoint)
+
+
+def orders_per_customer(spark: SparkSession, table: str, lake: Lake, checkpoint: str) -> DataFrame:
+    """Running order count and latest ingest time per customer over the catalog table ``table``, read as a stream.
+
+    Rows may be appended to the table at any time; each counts once. The table's folder must
+    stay where it is, so this is for append-only tables, not for ones that move to a new folder with each version.
+    """
+    return running_aggregate(spark.readStream.table(table), ["CustomerId"],
+                             [F.count(F.lit(1)).alias("total_orders"), F.max("_ingested_at").alias("last_ingested_at")],
+                             lake, "stream", "orders_per_customer", checkpoint)
