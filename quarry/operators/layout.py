@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +35,18 @@ def compacted(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     return df.repartition(n)
 
 
-def _bucket(c: Column, lo: Column, hi: Column, buckets: int) -> Column:
-    """Equal-width bucket 0..buckets-1 of ``c`` between ``lo`` and ``hi``; nulls and constant columns give 0."""
-    raw = F.floor((c - lo) / (hi - lo + F.lit(1)) * buckets)
-    return F.coalesce(F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)), F.lit(0)).cast("long")
+def with_buckets(df: DataFrame, cols: Sequence[str], buckets: int) -> DataFrame:
+    """``df`` with ``_b_<column>``: about equally filled buckets of each column by value, nulls in the last.
+
+    The bounds are approximate percentiles, so a few far-off values don't push all others into one bucket.
+    """
+    shares = [i / buckets for i in range(1, buckets)]
+    bounds = df.agg(*[F.percentile_approx(F.col(c).cast("double"), shares).alias(c) for c in cols]).first()
+    for c in cols:
+        splits = [-math.inf, *sorted(set(bounds[c] or [0.0])), math.inf]
+        df = Bucketizer(splits=splits, inputCol=f"_d_{c}", outputCol=f"_b_{c}", handleInvalid="keep").transform(
+            df.withColumn(f"_d_{c}", F.coalesce(F.col(c).cast("double"), F.lit(math.nan)))).drop(f"_d_{c}")
+    return df
 
 
 def z_value(cols: Sequence[Column], bits: int = 16) -> Column:
@@ -58,12 +67,11 @@ def clustered(df: DataFrame, cols: Sequence[str], files: int, tiebreak: str | No
     A heavily repeated value spreads over several partitions through the
     other columns and ``tiebreak``.
     """
-    buckets = 1 << bits
-    bounds = df.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
-    parts = [_bucket(F.col(c), F.lit(bounds[f"lo_{c}"]), F.lit(bounds[f"hi_{c}"]), buckets) for c in cols]
-    z = z_value(parts, bits)
+    # One bucket fewer than the bits can number leaves a number for nulls.
+    placed = with_buckets(df, cols, (1 << bits) - 1)
+    z = z_value([F.col(f"_b_{c}").cast("long") for c in cols], bits)
     order = [F.col("_z")] + ([F.col(tiebreak)] if tiebreak else [])
-    return (df.withColumn("_z", z).repartitionByRange(files, *order).sortWithinPartitions(*order).drop("_z"))
+    return placed.withColumn("_z", z).repartitionByRange(files, *order).sortWithinPartitions(*order).select(*df.columns)
 
 
 def evenly_sized(df: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Cleaning, the split and scoring are DataFrame expressions; the fit is Spark
 ML's ``LinearRegression`` with no regularisation, whose normal-equation solver
 aggregates the (small) Gram matrix across the cluster and solves it on the
 driver. The split is a function of each bar's ticker and date (systematic
-over time within each ticker), so it is repeatable for any partitioning. Per-ticker models aggregate centred sums of cross-products
+over time within each ticker), so it is repeatable for any partitioning. Per-ticker models aggregate covariances
 per ticker and solve each ticker's 4 x 4 system inside a task.
 """
 
@@ -177,44 +177,33 @@ _N = len(FEATURES)
 
 
 def _solve(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Solve each ticker's centred normal equations (scaled to unit diagonal for conditioning)."""
+    """Solve each group's centred normal equations (scaled to unit diagonal for conditioning)."""
     for pdf in parts:
         out = []
         for r in pdf.itertuples(index=False):
-            sxx = np.array(r.sxx, dtype=float).reshape(_N, _N)
-            sxy = np.array(r.sxy, dtype=float)
+            sxx, sxy, mx = np.array(r.sxx, dtype=float).reshape(_N, _N), np.array(r.sxy, dtype=float), np.array(r.mx, dtype=float)
             scale = np.sqrt(np.where(np.diag(sxx) > 0, np.diag(sxx), 1.0))
             a = sxx / np.outer(scale, scale)
             b, *_ = np.linalg.lstsq(a, sxy / scale, rcond=None)
             coef = b / scale
-            mx = np.array(r.mx, dtype=float)
-            out.append((r.ticker, int(r.rows), float(r.my - coef @ mx), *map(float, coef)))
-        yield pd.DataFrame(out, columns=["ticker", "rows", "intercept", *[f"coef_{f}" for f in FEATURES]])
+            error = max(r.syy - 2 * coef @ sxy + coef @ sxx @ coef, 0.0)
+            out.append((r[0], int(r.rows), float(r.my - coef @ mx), *map(float, coef), float(np.sqrt(error))))
+        yield pd.DataFrame(out, columns=["group", "rows", "intercept", *[f"coef_{f}" for f in FEATURES], "rmse"])
 
 
 def fit_per_group(bars: DataFrame, group: str = "ticker", min_rows: int = 20) -> DataFrame:
-    """Least squares of close on the features for every group with at least ``min_rows`` bars.
+    """Least squares of close on the features, with in-sample RMSE, for every group with at least ``min_rows`` bars.
 
-    Three passes, each a grouped aggregate or a join on the group: means, then
-    centred sums of cross-products, then residuals for the in-sample RMSE.
+    One grouped pass gathers means and covariances, from which both the coefficients and the error follow.
     A group of any size is only ever summed, never collected into one task.
     """
-    means = bars.groupBy(group).agg(F.count(F.lit(1)).alias("rows"), F.avg(LABEL).alias("my"),
-                                    *[F.avg(f).alias(f"m_{f}") for f in FEATURES]).where(F.col("rows") >= min_rows)
-    c = bars.join(means, group)
-    dx = [F.col(f) - F.col(f"m_{f}") for f in FEATURES]
-    dy = F.col(LABEL) - F.col("my")
-    sums = c.groupBy(group).agg(
-        F.first("rows").alias("rows"), F.first("my").alias("my"),
-        F.array(*[F.first(f"m_{f}") for f in FEATURES]).alias("mx"),
-        F.array(*[F.sum(dx[i] * dx[j]) for i in range(_N) for j in range(_N)]).alias("sxx"),
-        F.array(*[F.sum(dx[i] * dy) for i in range(_N)]).alias("sxy"))
-    schema = f"{group} string, rows long, intercept double, " + ", ".join(f"coef_{f} double" for f in FEATURES)
-    fits = sums.mapInPandas(_solve, schema)
-    pred = F.col("intercept") + sum((F.col(f"coef_{f}") * F.col(f) for f in FEATURES), F.lit(0.0))
-    err = bars.join(fits.select(group, "intercept", *[f"coef_{f}" for f in FEATURES]), group) \
-        .groupBy(group).agg(F.sqrt(F.avg(F.pow(F.col(LABEL) - pred, 2))).alias("rmse"))
-    return fits.join(err, group)
+    sums = bars.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(LABEL).alias("my"), F.var_pop(LABEL).alias("syy"),
+        F.array(*[F.avg(f) for f in FEATURES]).alias("mx"),
+        F.array(*[F.covar_pop(*sorted((f, g))) for f in FEATURES for g in FEATURES]).alias("sxx"),
+        F.array(*[F.covar_pop(f, LABEL) for f in FEATURES]).alias("sxy")).where(F.col("rows") >= min_rows)
+    schema = "group string, rows long, intercept double, " + ", ".join(f"coef_{f} double" for f in FEATURES) + ", rmse double"
+    return sums.mapInPandas(_solve, schema).withColumnRenamed("group", group)
 
 
 def ml_fit_per_ticker(spark: SparkSession, root: str) -> DataFrame:

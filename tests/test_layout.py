@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from quarry.operators.layout import clustered, compacted, evenly_sized, z_value
+from quarry.operators.layout import clustered, compacted, evenly_sized, with_buckets, z_value
 from quarry.sources.lake import Lake
 
 
@@ -67,3 +67,10 @@ def test_catalog_table_picks_up_new_columns(spark, scratch):
     lake.publish_keep_columns(spark.createDataFrame([(2, "x")], "id long, extra string"), "gold_demo", "t")
     lake.register("gold_demo", "t")
     assert spark.table(name).columns == ["id", "extra"] and multiset(spark.table(name)) == [(2, "x")]
+
+
+def test_far_off_values_and_nulls_keep_the_buckets_filled(spark):
+    df = spark.createDataFrame([(i,) for i in range(1000)] + [(10 ** 12,), (None,)], "id long")
+    counts = {r["_b_id"]: r["count"] for r in with_buckets(df, ["id"], 7).groupBy("_b_id").count().collect()}
+    assert len(counts) == 8 and counts[7.0] == 1 and max(counts.values()) < 200
+    assert multiset(clustered(df.where("id IS NULL"), ["id"], 2)) == [(None,)]
