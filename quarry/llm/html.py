@@ -29,6 +29,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("head title script style noscript template svg iframe object select textarea button".split())
+IN_HEAD = frozenset("head base link meta title style script noscript template".split())
+FOREIGN = frozenset(["svg", "math"])     # only in these does a slash end an element
 ENDED_BY_BLOCK = frozenset(["p"])
 ENDED_BY_SAME = frozenset("li dt dd tr td th option".split())
 TAG_GROUPS = ("p blockquote pre figcaption", "h1 h2 h3 h4 h5 h6", "article main", "nav menu", "aside", "header", "footer",
@@ -69,6 +71,8 @@ class Page(HTMLParser):
         return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_open(frozenset(["head"]), frozenset(["noscript", "template"]))
         if tag not in INLINE:
             self.block += 1
             self._end_open(ENDED_BY_BLOCK, frozenset(["table", "button"]))
@@ -90,6 +94,8 @@ class Page(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and any(t in FOREIGN for t, _ in self.open):
+            self._end(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -98,6 +104,8 @@ class Page(HTMLParser):
         return None
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._end(len(self.open) - 1)
         if not self.silent:
             self.texts.append((self.open[-1][1], self.block, data, self.links > 0))
 

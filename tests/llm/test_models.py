@@ -20,6 +20,12 @@ def test_kept_elements_have_kept_parents():
     assert all(kept[parents[i]] for i in range(1, 200) if kept[i])
 
 
+def test_open_heads_and_self_closed_drawings():
+    for page in ("<html><head><title>t</title><body><p>Text</p></body></html>", "<head><meta charset=utf-8><p>Text</p>",
+                 "<head><title>t</title>Text", "<body><div><svg/>Text</div></body>", "<body><svg><svg/><path/></svg>Text</body>"):
+        assert "".join(text for _, _, text, _ in html.Page(page).texts) == "Text"
+
+
 def test_extraction(spark):
     page = ("<html><head><title>t</title><style>p{}</style></head><body><nav><ul><li><a href=/>Home</a></li></ul></nav>"
             "<div class='ad'>Buy this.</div><article><h1>A  title &amp; more</h1><p><b>First\n part,<br> of it.<p>Second &lt;one&gt;.</p>"
