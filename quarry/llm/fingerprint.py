@@ -7,15 +7,13 @@ paragraph is inserted or deleted by adding or subtracting its vector
 (``combine``), without reading the rest of the text.
 
 The vector has two parts. Four counters modulo 2^62 sum hashes of the whole
-paragraph and decide equality. Two hundred and forty counters modulo 2^14 count
-bits: every run of up to eight words adds one hash, bit by bit. Two texts
+paragraph and decide equality. 256 further counters hold how many runs of words hash
+to each: from every word of a paragraph, one run goes on for eight words or to the
+paragraph's end, so a changed word changes only the runs that hold it. Two texts
 that share runs have correlated counters, which gives their ``likeness``: an
 estimate of the cosine between their collections of runs (standard error about
 0.06), cut to 0..1 and exactly 1 for equal fingerprints.
 
-Counters are packed four to a long, each with a spare bit for the carry of one
-addition, so a sum of vectors is a handful of long additions and masks.
-
 Null texts count as empty: one empty paragraph and no runs. An empty text is
 like only texts with an equal fingerprint.
 """
@@ -27,77 +25,78 @@ from pyspark.sql import functions as F
 
 from quarry.llm.text import let
 
-SEEDS = 4                      # hashes per run of words and per paragraph
-SLOT = 15                      # bits from one packed counter to the next: 14 and a carry
-SLOTS = 4
-ONES = sum(1 << (SLOT * s) for s in range(SLOTS))
-LOW = ONES * ((1 << (SLOT - 1)) - 1)
+SEEDS = 4                      # hashes per paragraph
 WIDE = (1 << 62) - 1
-RUNS = "[^\\x20\\x09-\\x0D]+(?:[\\x20\\x09\\x0B-\\x0D]+[^\\x20\\x09-\\x0D]+){0,7}"
+COUNTERS = 256
+WORD = "[^\\x20\\x09-\\x0D]+"
 
 
 def _hashes(piece: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(s), piece) for s in range(SEEDS)])
 
 
+def _runs(paragraph: Column) -> Column:
+    """For the run of up to eight words from every word on, twice the number of its counter."""
+    return let(F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0)), lambda words: F.transform(
+        words, lambda _, i: F.xxhash64(F.slice(words, i + 1, F.lit(8))).bitwiseAND(F.lit(2 * COUNTERS - 2))))
+
+
+def _count(doubled: Column) -> Column:
+    """How many runs fall to each counter.
+
+    They are sorted with a mark (an odd number) after each counter's runs; the distances between marks are the counts.
+    """
+    marks = F.sequence(F.lit(1).cast("long"), F.lit(2 * COUNTERS - 1).cast("long"), F.lit(2).cast("long"))
+    places = F.filter(F.transform(F.sort_array(F.concat(doubled, marks)), lambda x, i: F.when(x.bitwiseAND(F.lit(1)) == 1, i)),
+                      lambda i: i.isNotNull())
+    return let(places, lambda p: F.zip_with(p, F.slice(F.concat(F.array(F.lit(-1)), p), 1, COUNTERS), lambda x, before: x - before - 1))
+
+
 def fingerprint(text: Column) -> Column:
-    """struct(whole: 4 longs, runs: long, bits: 60 longs) of a text."""
-    body = F.coalesce(text, F.lit(""))
-    whole = F.aggregate(F.transform(F.split(body, "\n"), _hashes), F.array(*[F.lit(0).cast("long")] * SEEDS),
+    """struct(whole: 4 longs, runs: 256 counts) of a text."""
+    paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
+    whole = F.aggregate(F.transform(paragraphs, _hashes), F.array(*[F.lit(0).cast("long")] * SEEDS),
                         lambda acc, h: F.array(*[(acc[s] + h[s].bitwiseAND(F.lit(WIDE))).bitwiseAND(F.lit(WIDE))
                                                  for s in range(SEEDS)]))
-    runs = F.regexp_extract_all(body, F.lit(RUNS), F.lit(0))
-    bits = F.aggregate(F.transform(runs, _hashes), F.array(*[F.lit(0).cast("long")] * (SEEDS * SLOT)),
-                       lambda acc, h: F.array(*[
-                           (acc[s * SLOT + b] + F.shiftrightunsigned(h[s], b).bitwiseAND(F.lit(ONES))).bitwiseAND(F.lit(LOW))
-                           for s in range(SEEDS) for b in range(SLOT)]))
-    return F.struct(whole.alias("whole"), F.size(runs).cast("long").alias("runs"), bits.alias("bits"))
+    return F.struct(whole.alias("whole"), _count(F.flatten(F.transform(paragraphs, _runs))).alias("runs"))
 
 
 def combine(one: Column, other: Column, sign: int = 1) -> Column:
     """Fingerprint of the paragraphs of ``one`` with those of ``other`` inserted (sign 1) or deleted (sign -1).
 
-    Deleting adds the complement: LOW - x + 1 in every counter.
+    Deleting from ``whole`` adds the complement: WIDE - x + 1 in every counter.
     """
-    def packed(a: Column, b: Column, low: int, ones: int) -> Column:
-        if sign > 0:
-            return F.zip_with(a, b, lambda x, y: (x + y).bitwiseAND(F.lit(low)))
-        return F.zip_with(a, b, lambda x, y: (x + (F.lit(low) - y + F.lit(ones)).bitwiseAND(F.lit(low))).bitwiseAND(F.lit(low)))
-    return F.struct(packed(one["whole"], other["whole"], WIDE, 1).alias("whole"),
-                    (one["runs"] + sign * other["runs"]).alias("runs"),
-                    packed(one["bits"], other["bits"], LOW, ONES).alias("bits"))
+    def whole(x: Column, y: Column) -> Column:
+        return (x + (y if sign > 0 else (F.lit(WIDE) - y + 1).bitwiseAND(F.lit(WIDE)))).bitwiseAND(F.lit(WIDE))
+    return F.struct(F.zip_with(one["whole"], other["whole"], whole).alias("whole"),
+                    F.zip_with(one["runs"], other["runs"], lambda x, y: x + sign * y).alias("runs"))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Estimated cosine of two texts' runs, from their fingerprints alone; 0 to 1.
 
-    A counter holds the number c of runs with a certain hash bit, so 2c - runs is
-    a sum of random signs. The counter is known modulo 2^14 only; it is taken
-    as the value nearest to runs / 2, where it is with near certainty.
+    Different runs meet in a counter by chance, as often as their numbers lead to expect; taking the mean off every
+    counter takes these meetings off the products.
     """
-    half = 1 << (SLOT - 2)
-
-    def signs(print_: Column) -> Column:
-        def sign(long: Column, slot: int) -> Column:
-            c = F.shiftright(long, SLOT * slot).bitwiseAND(F.lit(2 * half - 1))
-            off = F.pmod(c - F.shiftright(print_["runs"], 1) + half, F.lit(2 * half)) - half
-            return (2 * off - F.pmod(print_["runs"], F.lit(2))).cast("double")
-        return F.flatten(F.transform(print_["bits"], lambda x: F.array(*[sign(x, s) for s in range(SLOTS)])))
-
     def dot(a: Column, b: Column) -> Column:
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda t, x: t + x)
+        """Product of two texts' counters, each less its mean, times COUNTERS."""
+        products = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda t, x: t + x)
+        return COUNTERS * products - total(a) * total(b)
+
+    def total(a: Column) -> Column:
+        return F.aggregate(a, F.lit(0.0), lambda t, x: t + x)
 
     def cosine(a: Column, b: Column) -> Column:
         norm = F.sqrt(dot(a, a) * dot(b, b))
         return F.when(norm > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), dot(a, b) / norm))).otherwise(0.0)
 
     return F.when(digest(one) == digest(other), F.lit(1.0)).otherwise(
-        let(signs(one), lambda a: let(signs(other), lambda b: cosine(a, b))))
+        let(F.array(one["runs"], other["runs"]), lambda runs: cosine(runs[0], runs[1])))
 
 
 def digest(print_: Column) -> Column:
     """A fingerprint as short text, equal for equal fingerprints."""
-    return F.sha2(F.concat_ws(",", F.transform(F.concat(print_["whole"], print_["bits"]), lambda x: x.cast("string"))), 256)
+    return F.sha2(F.concat_ws(",", F.transform(F.concat(print_["whole"], print_["runs"]), lambda x: x.cast("string"))), 256)
 
 
 def with_next(docs: DataFrame, key: str, columns: list[str], tie: str, parts: int | None = None) -> DataFrame:
@@ -142,7 +141,8 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
                       F.substring(F.col("next.text"), F.lit(1), F.floor(n / 2).cast("int")))
     return (with_next(own, "key", ["text", "print"], tie="text")
             .select("key", n.cast("long").alias("n_chars"), "print", F.col("next.print").alias("_next"), edited.alias("edited"))
-            .withColumn("edited_print", fingerprint(F.col("edited")))
+            # The condition always holds; a bare struct would be taken apart and computed again at each use.
+            .withColumn("edited_print", F.when(F.col("edited").isNotNull(), fingerprint(F.col("edited"))))
             .select(F.col("key").alias(key), "n_chars", "edited", "print", "edited_print",
                     likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
                     likeness(F.col("print"), F.col("_next")).alias("near_next")))

@@ -128,6 +128,16 @@ def test_fingerprints(spark, docs, rows):
                       fingerprint.digest(f["t"]) != fingerprint.digest(f["short"])).first() == (True,) * 4
 
 
+def test_likeness_survives_edits(spark):
+    text = [f"w{i}" for i in range(400)]
+    fewer = [w for i, w in enumerate(text) if i % 100 != 50]        # 4 of 400 words deleted: 32 runs of each text differ
+    other = [f"v{i}" for i in range(400)]
+    rows = [(" ".join(text), " ".join(x)) for x in (["new", *text], fewer, other)]
+    near = fingerprint.likeness(fingerprint.fingerprint(F.col("a")), fingerprint.fingerprint(F.col("b")))
+    moved, cut, unlike = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(near).collect()]
+    assert moved > 0.95 and 0.8 < cut < 1 and unlike < 0.3
+
+
 def test_bpe_equals_the_library(docs, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
