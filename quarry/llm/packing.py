@@ -65,15 +65,19 @@ class Packer:
 
 
 def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4, rows_per_task: int = 10_000, key: str = "doc_id",
-         text: str = "text", source: str = "source") -> DataFrame:
+         text: str = "text", source: str = "source", cluster: str | None = None) -> DataFrame:
     """One row per bin: bin_id, n_words, and pieces (key, the first word, the number of words).
 
-    The duplicate cluster of a document is its text without regard to case and white space.
+    Column ``cluster`` names the duplicate cluster of a document; without it, or where it is null, that is the text
+    without regard to case and white space.
     """
     kind = dict(docs.dtypes)[key]
     parts = max(1, -(-docs.count() // rows_per_task))
     plain = F.lower(F.regexp_replace(F.btrim(F.col(text), F.lit(SPACES)), "[ \\t-\\r]+", " "))
-    rows = (docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), F.xxhash64(plain).alias("cluster"),
+    group = F.xxhash64(plain)
+    if cluster:
+        group = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(group)
+    rows = (docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), group.alias("cluster"),
                         F.size(words(F.col(text))).alias("size"))
             .where("size > 0").repartition(parts, F.xxhash64("key", "cluster")).withColumn("task", F.spark_partition_id()))
 

@@ -84,6 +84,10 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 2,048 words."""
-    bins = packing.pack(read_table(spark, root, "documents", ["doc_id", "text", "source"]))
+    """Where each piece of each document lies in training sequences of 2,048 words; near copies share none."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "source"])
+    # In lower case, texts that differ only in the case of any letter are linked too.
+    linked = near_dup.link(docs.withColumn("text", F.lower("text")), size=5, percent=80)
+    clusters = linked.where("n_shingles > 0").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    bins = packing.pack(docs.join(clusters, "doc_id", "left"), cluster="component_id")
     return bins.select("bin_id", "n_words", F.explode("pieces").alias("piece")).select("piece.*", "bin_id", "n_words")

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, fingerprint, line_dedup, near_dup, packing, quality, substring_dedup, token_files
+from quarry.llm import bpe, fingerprint, line_dedup, near_dup, packing, quality, queries, substring_dedup, token_files
 from tests.llm.texts import LOWER, WORD, documents, table
 
 EMPTY = "doc_id bigint, text string, source string"
@@ -181,6 +181,14 @@ def test_packing(spark, rows):
     assert held == {k: len(WORD.findall(t)) for k, t in rows if WORD.search(t or "")}
 
 
+def test_near_copies_share_no_sequence(spark, scratch):
+    text = [f"w{i}" for i in range(200)]
+    rows = [(k, " ".join([*text[:-1], f"end{k}"]), f"s{k}") for k in range(4)] + [(9, "some other words", "s9")]
+    spark.createDataFrame(rows, EMPTY).coalesce(1).write.parquet(f"{scratch}/documents.parquet")
+    placed = {r.doc_id: r.bin_id for r in queries.packed_sequences(spark, scratch).collect()}
+    assert len(placed) == 5 and len({placed[k] for k in range(4)}) == 4
+
+
 def test_empty_tables_and_null_keys(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     jobs = [quality.assess, quality.keep_good, line_dedup.drop_common_lines, near_dup.link, substring_dedup.drop_repeated_passages,
