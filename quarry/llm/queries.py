@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, fingerprint, html, language, line_dedup, near_dup, packing, quality, substring_dedup, token_files
+from quarry.llm import bpe, fingerprint, html, language, line_dedup, mixing, near_dup, packing, quality, substring_dedup, token_files
 from quarry.llm.text import words
 from quarry.sources.tables import read_table
 
@@ -91,3 +91,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     clusters = linked.where("n_shingles > 0").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     bins = packing.pack(docs.join(clusters, "doc_id", "left"), cluster="component_id")
     return bins.select("bin_id", "n_words", F.explode("pieces").alias("piece")).select("piece.*", "bin_id", "n_words")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, one and a half times as large as the corpus."""
+    return mixing.taken(read_table(spark, root, "documents", ["doc_id", "text", "source"]))
