@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.calendar import month_start
+from quarry.functions.calendar import month_start, run_instant
 from quarry.operators.dedupe import latest_per_key
-from quarry.plans.silver import latest_rows, typed
-from quarry.session import new_run_dir, use_utc
+from quarry.plans.silver import AUDIT, load_batch, silver_table, stamped, trusted, typed
+from quarry.session import checkpoint_root, new_run_dir, use_utc
 from quarry.sources.lake import Lake
 from quarry.sources.tables import LINEAGE, ORDERS, SALES, Entity, read_bronze
 
@@ -54,27 +56,25 @@ def monthly_units_restatements(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- taking a batch back
 
-def trusted(lake: Lake, bronze: DataFrame) -> DataFrame:
-    """Bronze sales without the batches set aside in quarantine."""
-    if not lake.exists("quarantine", "sales"):
-        return bronze
-    return bronze.join(lake.read_all("quarantine", "sales").select("_batch_id").distinct(), "_batch_id", "left_anti").select(*bronze.columns)
-
-
-def undo(lake: Lake, bronze: DataFrame, batch: int) -> DataFrame:
-    """Correct the refined sales in ``lake`` as though ``batch`` had never arrived; returns what changed.
+def undo(lake: Lake, bronze: DataFrame, batch: int, now: dt.datetime) -> DataFrame:
+    """Correct the silver sales in ``lake`` as though ``batch`` had never arrived; returns what changed.
 
-    The batch's rows go to quarantine, and a new version of the sales is published. Only sales whose current row
-    came with the batch are refined again. A second run finds none and changes nothing.
+    The batch's rows go to quarantine, which every later silver load leaves out. Only sales whose current row came with
+    the batch are refined again, and only their partitions are rewritten. A second run finds none and changes nothing.
     """
-    rows = trusted(lake, bronze).where(F.col("_batch_id") == batch)
+    table = silver_table(lake, SALES)
+    rows = trusted(lake, bronze, SALES).where(F.col("_batch_id") == batch)
     if not rows.isEmpty():
-        lake.publish(rows, "quarantine", "sales")
-    current = lake.read("silver", "sales")
-    bad = current.where(F.col("_batch_id") == batch)
-    earlier = latest_rows(trusted(lake, bronze).join(bad.select(SALES.key), SALES.key, "left_semi"), SALES)
-    if not bad.isEmpty():
-        lake.publish(current.where(F.col("_batch_id") != batch).unionByName(earlier), "silver", "sales")
+        lake.publish(rows, "quarantine", SALES.name)
+    # The rows that change are stored first, as rewriting the table changes what it is read from.
+    checkpoint_root(lake.spark)
+    bad = table.read().where(F.col("_batch_id") == batch).checkpoint()
+    # No later batch that was loaded has these sales, or its row would be the current one.
+    before = trusted(lake, bronze, SALES).where(F.col("_batch_id") < batch).join(bad.select(SALES.key), SALES.key, "left_semi")
+    earlier = stamped(before, SALES, now)
+    earlier = (earlier.drop(AUDIT[0]).join(bad.select(SALES.key, AUDIT[0]), SALES.key)).checkpoint()
+    touched = table.parts_of(bad)
+    table.replace(touched, table.read(touched).where(F.col("_batch_id") != batch).unionByName(earlier))
     old = bad.select(SALES.key, F.struct(*SALES.payload).alias("old"))
     new = earlier.select(SALES.key, F.struct(*SALES.payload).alias("new"))
     return (old.join(new, SALES.key, "left").where(~F.col("old").eqNullSafe(F.col("new")))
@@ -82,11 +82,11 @@ def undo(lake: Lake, bronze: DataFrame, batch: int) -> DataFrame:
                     *[F.col("new").getField(c).alias(c) for c in SALES.payload]))
 
 
-def undo_batch(spark: SparkSession, root: str, batch: int = 26, lake: Lake | None = None) -> DataFrame:
-    """Sales removed or reverted by taking back one ingest batch."""
+def undo_batch(spark: SparkSession, root: str, batch: int = 26, lake: Lake | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Sales removed or reverted by taking back one ingest batch; loads the silver sales first where they don't exist yet."""
     use_utc(spark)
-    lake = lake or Lake(spark, new_run_dir(spark, "undo-batch"))
+    lake, now = lake or Lake(spark, new_run_dir(spark, "undo-batch")), now or run_instant()
     bronze = read_bronze(spark, root, SALES)
-    if not lake.exists("silver", "sales"):
-        lake.publish(latest_rows(bronze, SALES), "silver", "sales")
-    return undo(lake, bronze, batch)
+    if not silver_table(lake, SALES).exists():
+        load_batch(lake, bronze, SALES, now)
+    return undo(lake, bronze, batch, now)

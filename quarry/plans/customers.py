@@ -11,6 +11,7 @@ from quarry.operators.dedupe import latest_per_key
 from quarry.operators.graph import components
 from quarry.plans.silver import refined
 from quarry.session import new_run_dir, use_utc
+from quarry.sources.keyed import KeyedTable
 from quarry.sources.lake import Lake
 from quarry.sources.tables import CUSTOMERS, LINEAGE, ORDERS, read_bronze
 
@@ -56,28 +57,32 @@ def periods(states: DataFrame) -> DataFrame:
             .where(~F.col("_same")).select(*PERIOD))
 
 
-def load_history(lake: Lake, bronze: DataFrame) -> int:
-    """Bring ingest batches of bronze customers into the history table; returns the new version.
+def history_table(lake: Lake) -> KeyedTable:
+    return KeyedTable(lake, "silver", "customer_history", CUSTOMERS.key)
 
-    Batches come in order, one or several at a time; one that comes again changes nothing. Only customers
-    of the new batches are worked on, the others' periods are carried over without a shuffle of their own.
+
+def load_history(lake: Lake, bronze: DataFrame) -> None:
+    """Bring ingest batches of bronze customers into the history table.
+
+    Batches come in order, one or several at a time; one that comes again changes nothing. Only partitions
+    that hold customers of the new batches are read and written.
     """
+    table = history_table(lake)
     states = (latest_per_key(bronze, [CUSTOMERS.key, "_batch_id"], LINEAGE[1:], CUSTOMERS.payload)
               .withColumnRenamed("_batch_id", "valid_from").select(*PERIOD))
-    if not lake.exists("silver", "customer_history"):
-        return lake.publish(periods(states), "silver", "customer_history")
-    history = lake.read("silver", "customer_history")
-    touched = states.select(CUSTOMERS.key).distinct()
-    known = history.join(touched, CUSTOMERS.key, "left_semi")
+    if not table.exists():
+        table.create(periods(states))
+        return
+    touched = table.parts_of(bronze)
+    known = table.read(touched)
     fresh = states.join(known.select(CUSTOMERS.key, "valid_from"), [CUSTOMERS.key, "valid_from"], "left_anti")
-    return lake.publish(periods(known.unionByName(fresh)).unionByName(history.join(touched, CUSTOMERS.key, "left_anti")),
-                        "silver", "customer_history")
+    table.replace(touched, periods(known.unionByName(fresh)))
 
 
 def read_history(lake: Lake) -> DataFrame:
     """The history with the end of each period: the start of the customer's next one, null for the current one."""
     by_time = Window.partitionBy(CUSTOMERS.key).orderBy("valid_from")
-    return (lake.read("silver", "customer_history").withColumn("valid_to", F.lead("valid_from").over(by_time))
+    return (history_table(lake).read().select(*PERIOD).withColumn("valid_to", F.lead("valid_from").over(by_time))
             .withColumn("is_current", F.col("valid_to").isNull()))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.calendar import audit_stamp, run_instant
 from quarry.plans.gold import top_product_by_month
-from quarry.plans.silver import load_batch
+from quarry.plans.silver import load_batch, silver_table
 from quarry.session import use_utc
 from quarry.sources.lake import Lake
 from quarry.sources.tables import COUNTRIES, CUSTOMERS, ORDERS, PRODUCTS, SALES, Entity
@@ -50,17 +50,15 @@ def typed_bronze(raw: DataFrame, entity: Entity) -> DataFrame:
     return raw.select(*cols, "_batch_id", "_ingested_at", "_source_file")
 
 
-def refresh_silver(spark: SparkSession, bronze_root: str, lake: Lake, entity: Entity, now: dt.datetime) -> int | None:
-    """Upsert the bronze batches that silver has not seen yet; returns the new silver version, if any."""
+def refresh_silver(spark: SparkSession, bronze_root: str, lake: Lake, entity: Entity, now: dt.datetime) -> None:
+    """Upsert the bronze batches that silver has not seen yet."""
     if not Lake(spark, bronze_root).exists("bronze", entity.name):
-        return None
-    raw = bronze.read_bronze_entity(spark, bronze_root, entity.name)
-    last = lake.latest_version("silver", entity.name)
-    seen = None if last is None else lake.read("silver", entity.name, last).agg(F.max("_batch_id")).first()[0]
+        return
+    raw, table = bronze.read_bronze_entity(spark, bronze_root, entity.name), silver_table(lake, entity)
+    seen = table.read().agg(F.max("_batch_id")).first()[0] if table.exists() else None
     batch = typed_bronze(raw if seen is None else raw.where(F.col("_batch_id") > seen), entity)
-    if seen is not None and batch.limit(1).count() == 0:
-        return None
-    return load_batch(lake, batch, entity, now)
+    if seen is None or not batch.isEmpty():
+        load_batch(lake, batch, entity, now)
 
 
 def run_pipeline(spark: SparkSession, landing_pattern: str, root: str, checkpoint: str,
@@ -73,7 +71,7 @@ def run_pipeline(spark: SparkSession, landing_pattern: str, root: str, checkpoin
     lake = Lake(spark, f"{root}/lake")
     for entity in ENTITY_ORDER:
         refresh_silver(spark, bronze_root, lake, entity, now)
-    sales, orders, products = (lake.read("silver", e.name).select(*e.columns) for e in (SALES, ORDERS, PRODUCTS))
+    sales, orders, products = (silver_table(lake, e).read().select(*e.columns) for e in (SALES, ORDERS, PRODUCTS))
     report = top_product_by_month(sales, orders, products).withColumn("InsertedDatetime", audit_stamp(now))
     version = lake.publish_keep_columns(report, "gold", "top_sold_products")
     return lake.read("gold", "top_sold_products", version)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import run_instant
-from quarry.plans.silver import bucket_count, load_batch, read_version
-from quarry.session import new_run_dir, use_utc
+from quarry.plans.silver import load_batch, silver_table
+from quarry.session import checkpoint_root, new_run_dir, use_utc
+from quarry.sources.keyed import KeyedTable
 from quarry.sources.lake import Lake
 from quarry.sources.tables import COUNTRIES, CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, SALES, Entity, read_bronze
 
@@ -31,28 +32,35 @@ def widen(sales: DataFrame, table: Callable[[Entity], DataFrame]) -> DataFrame:
                     "ProductName", "ManufacturedCountry", "Region"))
 
 
-def load(lake: Lake, batch: Callable[[Entity], DataFrame], now: dt.datetime) -> int:
-    """Bring one or more ingest batches of all five entities into the wide table; returns its new version.
+def fact_table(lake: Lake) -> KeyedTable:
+    return KeyedTable(lake, "gold", "sales_fact", SALES.key)
 
-    The refined tables are brought up to date first. Then only sales that the batch sent, or whose
-    order, customer, product or country it sent, are looked up again.
+
+def load(lake: Lake, batch: Callable[[Entity], DataFrame], now: dt.datetime) -> None:
+    """Bring one or more ingest batches of all five entities into the wide table.
+
+    The refined tables are brought up to date first. Then the sales that the batch sent, or whose order, customer,
+    product or country it sent, are found and looked up again; only their partitions are rewritten.
     """
     def current(entity: Entity) -> DataFrame:
-        return read_version(lake, entity, lake.latest_version("silver", entity.name), bucket_count(lake, entity))
+        return silver_table(lake, entity).read()
 
     for entity in ENTITIES.values():
         load_batch(lake, batch(entity), entity, now)
-    if not lake.exists("gold", "sales_fact"):
-        return lake.publish(widen(current(SALES), current), "gold", "sales_fact")
-    fact = lake.read("gold", "sales_fact")
-    marked, hit = fact, F.lit(False)
-    for i, (entity, column) in enumerate(KEYS.items()):
-        sent = batch(entity).select(F.col(entity.key).alias(column)).distinct().withColumn(f"_{i}", F.lit(True))
-        marked, hit = marked.join(sent, column, "left"), hit | F.col(f"_{i}").isNotNull()
-    marked = marked.withColumn("_hit", hit).select(*fact.columns, "_hit")
-    stale = marked.where("_hit").select("SaleId").union(batch(SALES).select("SaleId")).distinct()
+    table = fact_table(lake)
+    if not table.exists():
+        table.create(widen(current(SALES), current))
+        return
+    stale = batch(SALES).select("SaleId")
+    for entity, column in KEYS.items():
+        if entity is not SALES:
+            sent = batch(entity).select(F.col(entity.key).alias(column)).distinct()
+            stale = stale.union(table.read().select("SaleId", column).join(sent, column, "left_semi").select("SaleId"))
+    checkpoint_root(lake.spark)
+    stale = stale.where("SaleId IS NOT NULL").distinct().checkpoint()
+    touched = table.parts_of(stale)
     redone = widen(current(SALES).join(stale, "SaleId", "left_semi"), current)
-    return lake.publish(marked.where("NOT _hit").drop("_hit").unionByName(redone), "gold", "sales_fact")
+    table.replace(touched, table.read(touched).join(stale, "SaleId", "left_anti").unionByName(redone))
 
 
 def sales_fact(spark: SparkSession, root: str, lake: Lake | None = None, now: dt.datetime | None = None,
@@ -62,4 +70,4 @@ def sales_fact(spark: SparkSession, root: str, lake: Lake | None = None, now: dt
     lake, now = lake or Lake(spark, new_run_dir(spark, "sales-fact")), now or run_instant()
     for wanted in (F.col("_batch_id") <= first_batches_through, F.col("_batch_id") > first_batches_through):
         load(lake, lambda entity, wanted=wanted: read_bronze(spark, root, entity).where(wanted), now)
-    return lake.read("gold", "sales_fact")
+    return fact_table(lake).read()

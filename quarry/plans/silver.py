@@ -8,20 +8,17 @@ at a time in any order, replaying a batch, or loading everything at once all
 give the same rows.
 
 ``refined`` is the pure DataFrame form that the reports build on; the silver
-jobs publish versions of the table with insert and update audit stamps.
-
-Silver versions are bucketed on the key (``bucketBy``), so an upsert reads the
-current version without a shuffle: only the incoming batch is hash-partitioned
-to the same buckets before the merge join, and the merged rows leave each task
-already in their bucket. The bucket count is fixed at the first load (by
-default the session's shuffle partition count, so a bucket holds about one
-shuffle partition of data) and stored beside the table for later loads.
+jobs keep a table with insert and update audit stamps.
+
+A silver table is partitioned by a hash of its key, and a load rewrites only the
+partitions that its batch has keys of (``quarry.sources.keyed``). Rows of these partitions and
+of the batch are put together, and each key keeps its latest row: one shuffle, no join.
+Batches that were set aside in quarantine are left out of every load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +26,8 @@ from pyspark.sql import functions as F
 from quarry.functions.calendar import audit_stamp, run_instant
 from quarry.functions.parsing import iso_date, percent_text
 from quarry.operators.dedupe import latest_per_key
-from quarry.operators.upsert import merge_upsert, src, tgt
 from quarry.session import new_run_dir, use_utc
+from quarry.sources.keyed import KeyedTable
 from quarry.sources.lake import Lake
 from quarry.sources.tables import COUNTRIES, CUSTOMERS, LINEAGE, ORDERS, PRODUCTS, SALES, Entity, read_bronze
 
@@ -62,90 +59,62 @@ def refined(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     return refine(read_bronze(spark, root, entity), entity)
 
 
-def first_load(batch: DataFrame, entity: Entity, now: dt.datetime) -> DataFrame:
-    latest = typed(latest_rows(batch, entity), entity)
-    stamp = audit_stamp(now)
-    return latest.select(*entity.columns, *LINEAGE, stamp.alias(AUDIT[0]), stamp.alias(AUDIT[1]))
-
-
-def upsert_batch(current: DataFrame, batch: DataFrame, entity: Entity, now: dt.datetime) -> DataFrame:
-    """Merge one bronze batch into the current silver rows.
-
-    A key present on both sides takes the batch's row only if its lineage is
-    newer, so a replayed or older batch changes nothing. Updated rows keep
-    their insert stamp and take the run's update stamp.
-    """
-    latest = typed(latest_rows(batch, entity), entity)
-    newer = F.struct(*[src(c) for c in LINEAGE]) > F.struct(*[tgt(c) for c in LINEAGE])
-    stamp = audit_stamp(now)
-    return merge_upsert(current, latest, entity.key, when_newer=newer,
-                        on_update={AUDIT[1]: stamp}, on_insert={AUDIT[0]: stamp, AUDIT[1]: stamp})
-
-
-def _version_table(lake: Lake, entity: Entity, version: int) -> str:
-    tag = hashlib.sha1(lake.root.encode()).hexdigest()[:10]
-    return f"silver.{entity.name}_{tag}_v{version}"
+def silver_table(lake: Lake, entity: Entity) -> KeyedTable:
+    return KeyedTable(lake, "silver", entity.name, entity.key)
 
 
-def _ensure_schema(lake: Lake) -> None:
-    lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS silver LOCATION '{lake.root}/_catalog/silver.db'")
+def trusted(lake: Lake, bronze: DataFrame, entity: Entity) -> DataFrame:
+    """Bronze rows without the batches set aside in quarantine."""
+    if not lake.exists("quarantine", entity.name):
+        return bronze
+    aside = lake.read_all("quarantine", entity.name).select("_batch_id").distinct()
+    return bronze.join(aside, "_batch_id", "left_anti").select(*bronze.columns)
 
 
-def publish_bucketed(lake: Lake, df: DataFrame, entity: Entity, version: int, buckets: int) -> int:
-    """Write ``df`` as silver version ``version``, bucketed and sorted on the key."""
-    _ensure_schema(lake)
-    (df.write.mode("errorifexists").format("parquet").bucketBy(buckets, entity.key).sortBy(entity.key)
-     .option("path", path := lake.new_dir("silver", entity.name, version))
-     .saveAsTable(_version_table(lake, entity, version)))
-    lake.mark("silver", entity.name, version, path)
-    return version
-
+def stamped(batch: DataFrame, entity: Entity, now: dt.datetime) -> DataFrame:
+    """A batch's latest rows as the silver table holds them, inserted and updated ``now``."""
+    stamp = audit_stamp(now)
+    return (typed(latest_rows(batch, entity), entity)
+            .select(*entity.columns, *LINEAGE, stamp.alias(AUDIT[0]), stamp.alias(AUDIT[1])))
 
-def read_version(lake: Lake, entity: Entity, version: int, buckets: int) -> DataFrame:
-    """A silver version as a bucketed table (its catalog entry is re-created if this session lacks it)."""
-    name = _version_table(lake, entity, version)
-    if not lake.spark.catalog.tableExists(name):
-        _ensure_schema(lake)
-        path = lake.version_dir("silver", entity.name, version)
-        lake.spark.sql(f"CREATE TABLE {name} USING parquet CLUSTERED BY ({entity.key}) INTO {buckets} BUCKETS "
-                       f"LOCATION '{path}'")
-    return lake.spark.table(name)
 
+def upserted(current: DataFrame, batch: DataFrame, entity: Entity, now: dt.datetime) -> DataFrame:
+    """``current`` silver rows after one bronze batch: each key's latest row of both.
 
-def bucket_count(lake: Lake, entity: Entity) -> int | None:
-    """The bucket count stored at the table's first load, or None for a new table."""
-    if lake.latest_version("silver", f"{entity.name}_buckets") is None:
-        return None
-    return int(lake.read("silver", f"{entity.name}_buckets").first()["buckets"])
+    Where lineage and payload are equal the current row stays, so a replayed or older batch changes
+    nothing. Updated rows keep their insert stamp and take the run's update stamp.
+    """
+    both = (current.withColumn("_held", F.lit(True)).unionByName(stamped(batch, entity, now).withColumn("_held", F.lit(False))))
+    row = F.struct(*LINEAGE, *entity.payload, "_held", *AUDIT)
+    inserted = F.max(F.when(F.col("_held"), F.col(AUDIT[0])))
+    latest = both.groupBy(entity.key).agg(F.max(row).alias("_r"), inserted.alias("_inserted"))
+    return latest.select(entity.key, *[F.col("_r")[c].alias(c) for c in (*entity.payload, *LINEAGE)],
+                         F.coalesce("_inserted", F.col("_r")[AUDIT[0]]).alias(AUDIT[0]), F.col("_r")[AUDIT[1]].alias(AUDIT[1]))
 
 
-def load_batch(lake: Lake, batch: DataFrame, entity: Entity, now: dt.datetime, buckets: int | None = None) -> int:
-    """Create the silver table from ``batch`` on first load, else upsert it; publish a new version."""
-    last = lake.latest_version("silver", entity.name)
-    if last is None:
-        buckets = buckets or int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
-        lake.publish(lake.spark.range(1).select(F.lit(buckets).alias("buckets")), "silver", f"{entity.name}_buckets", 0)
-        first = first_load(batch, entity, now).repartition(buckets, entity.key)
-        return publish_bucketed(lake, first, entity, 0, buckets)
-    buckets = bucket_count(lake, entity)
-    merged = upsert_batch(read_version(lake, entity, last, buckets), batch, entity, now)
-    return publish_bucketed(lake, merged, entity, last + 1, buckets)
+def load_batch(lake: Lake, batch: DataFrame, entity: Entity, now: dt.datetime, parts: int | None = None) -> None:
+    """Create the silver table from ``batch`` on first load, else upsert it into the partitions that it has keys of."""
+    table, batch = silver_table(lake, entity), trusted(lake, batch, entity)
+    if not table.exists():
+        table.create(stamped(batch, entity, now), parts)
+        return
+    touched = table.parts_of(batch)
+    table.replace(touched, upserted(table.read(touched), batch, entity, now))
 
 
 def silver_job(spark: SparkSession, root: str, entity: Entity, lake: Lake | None = None,
                now: dt.datetime | None = None, first_batches_through: int = 26) -> DataFrame:
     """Refine ``entity`` into silver in two loads: a first load, then an upsert of the later batches.
 
-    The catalog table ``silver.<entity>`` points at the published version;
-    returns it with the payload and audit columns.
+    Returns the payload and audit columns of the table, which the catalog shows as ``silver.<entity>``.
     """
     use_utc(spark)
     now = now or run_instant()
     lake = lake or Lake(spark, new_run_dir(spark, f"silver-{entity.name}"))
     bronze = read_bronze(spark, root, entity)
     load_batch(lake, bronze.where(F.col("_batch_id") <= first_batches_through), entity, now)
-    version = load_batch(lake, bronze.where(F.col("_batch_id") > first_batches_through), entity, now)
-    return spark.read.table(lake.register("silver", entity.name, version)).select(*entity.columns, *AUDIT)
+    load_batch(lake, bronze.where(F.col("_batch_id") > first_batches_through), entity, now)
+    return spark.read.table(silver_table(lake, entity).publish_view()).select(*entity.columns, *AUDIT)
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:

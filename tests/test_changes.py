@@ -81,13 +81,13 @@ def test_silver_batch_by_batch_equals_all_at_once(spark, odd, scratch):
         batches = sorted(r[0] for r in bronze.select("_batch_id").distinct().collect())
         lake = Lake(spark, f"{scratch}/{entity.name}")
         for b in batches:
-            silver.load_batch(lake, bronze.where(F.col("_batch_id") == b), entity, now, buckets=4)
-        stepwise = lake.read("silver", entity.name)
+            silver.load_batch(lake, bronze.where(F.col("_batch_id") == b), entity, now, parts=4)
+        stepwise = silver.silver_table(lake, entity).read()
         assert _silver_rows(stepwise, entity) == _silver_rows(silver.refine(bronze, entity), entity)
         # Replaying an old batch changes no value and no audit stamp.
-        before = sorted(tuple(r) for r in stepwise.collect())
-        silver.load_batch(lake, bronze.where(F.col("_batch_id") == batches[0]), entity, now + dt.timedelta(days=1), buckets=4)
-        assert sorted(tuple(r) for r in lake.read("silver", entity.name).collect()) == before
+        before = sorted(tuple(r) for r in silver.silver_table(lake, entity).read().collect())
+        silver.load_batch(lake, bronze.where(F.col("_batch_id") == batches[0]), entity, now + dt.timedelta(days=1), parts=4)
+        assert sorted(tuple(r) for r in silver.silver_table(lake, entity).read().collect()) == before
 
 
 def test_upsert_stamps_insert_and_update_times(spark, scratch):
@@ -98,8 +98,26 @@ def test_upsert_stamps_insert_and_update_times(spark, scratch):
     b2 = spark.createDataFrame([(2, 21, "2024-02-03T00:00:00", 2, t2, "b"), (3, 30, None, 2, t2, "b")], schema)
     silver.load_batch(lake, b1, ORDERS, t1)
     silver.load_batch(lake, b2, ORDERS, t2)
-    got = {r["OrderId"]: r for r in lake.read("silver", "orders").collect()}
+    got = {r["OrderId"]: r for r in silver.silver_table(lake, ORDERS).read().collect()}
     assert got[2]["CustomerId"] == 21 and got[2]["Date"] == dt.date(2024, 2, 3)
     assert got[2]["InsertedDatetime"] == dt.datetime(2026, 1, 1, 7) and got[2]["UpdatedDatetime"] == dt.datetime(2026, 7, 1, 8)
     assert got[1]["UpdatedDatetime"] == dt.datetime(2026, 1, 1, 7)
     assert got[3]["Date"] is None
+
+
+def test_a_batch_of_one_key_leaves_other_partitions_alone(spark, odd, scratch):
+    now, lake = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc), Lake(spark, f"{scratch}/parts")
+    bronze, table = read_bronze(spark, odd, SALES), silver.silver_table(lake, SALES)
+    silver.load_batch(lake, bronze, SALES, now, parts=6)
+
+    def files():
+        rows = spark.table(table.name).select("_part", F.col("_metadata.file_path").alias("f")).distinct().collect()
+        return {p: {r["f"] for r in rows if r["_part"] == p} for p in range(6)}
+
+    before, one = files(), bronze.where("SaleId IS NOT NULL").limit(1).withColumn("_batch_id", F.lit(99).cast("long")).withColumn("Quantity", F.lit(77).cast("long"))
+    silver.load_batch(lake, one, SALES, now)
+    after = files()
+    assert table.version() == 1 and sum(before[p] != after[p] for p in range(6)) == 1
+    assert table.read().where("Quantity = 77").count() == 1
+    assert table.read().count() == bronze.select("SaleId").dropna().distinct().count()
+    assert sorted(spark.table(table.publish_view()).columns) == sorted(table.read().columns)

@@ -1,8 +1,11 @@
 """Loads batch by batch, groups of customers, undone batches and forecasts."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from quarry.plans import corrections, customers, forecast, sales_fact
+from quarry.functions.calendar import run_instant
+from quarry.plans import corrections, customers, forecast, sales_fact, silver
 from quarry.sources.lake import Lake
 from quarry.sources.tables import CUSTOMERS, SALES, read_bronze
 
@@ -47,13 +50,21 @@ def test_history_is_the_same_in_many_loads_and_ignores_repeated_batches(spark, o
     assert rows(customers.read_history(lake)) == rows(customers.customer_history(spark, odd))
 
 
-def test_undoing_a_batch_twice_changes_nothing_more(spark, odd, scratch):
-    lake = Lake(spark, scratch)
-    assert corrections.undo_batch(spark, odd, 26, lake).count() > 0
-    left = lake.read("silver", "sales")
-    want = corrections.latest_rows(read_bronze(spark, odd, SALES).where("_batch_id <> 26"), SALES)
-    assert rows(left) == rows(want.select(*left.columns))
-    assert corrections.undo_batch(spark, odd, 26, lake).isEmpty() and lake.read_all("quarantine", "sales").select("_batch_id").distinct().count() == 1
+def test_an_undone_batch_stays_out_of_later_loads(spark, odd, scratch):
+    lake, bronze, now = Lake(spark, scratch), read_bronze(spark, odd, SALES), run_instant()
+    table = silver.silver_table(lake, SALES)
+    silver.load_batch(lake, bronze.where("_batch_id <= 40"), SALES, now)
+    before = {r["SaleId"]: r["InsertedDatetime"] for r in table.read().collect()}
+    changed = corrections.undo_batch(spark, odd, 26, lake, now + dt.timedelta(days=1)).count()
+    assert changed > 0
+    good = bronze.where("_batch_id <> 26")
+    assert rows(table.read().select(*SALES.columns)) == rows(silver.refine(good.where("_batch_id <= 40"), SALES))
+    assert all(before[r["SaleId"]] == r["InsertedDatetime"] for r in table.read().collect())
+    assert corrections.undo_batch(spark, odd, 26, lake).isEmpty()
+    # The bad batch comes again with the next load, and stays out.
+    silver.load_batch(lake, bronze.where("_batch_id = 26 OR _batch_id > 40"), SALES, now)
+    assert rows(table.read().select(*SALES.columns)) == rows(silver.refine(good, SALES))
+    assert lake.read_all("quarantine", "sales").select("_batch_id").distinct().count() == 1
 
 
 def test_wide_sales_are_the_same_in_one_load_and_in_three(spark, odd, scratch):
@@ -61,7 +72,7 @@ def test_wide_sales_are_the_same_in_one_load_and_in_three(spark, odd, scratch):
     for low, high in ((0, 5), (5, 40), (40, 60)):
         sales_fact.load(lake, lambda e, low=low, high=high: read_bronze(spark, odd, e).where((F.col("_batch_id") > low) & (F.col("_batch_id") <= high)),
                         sales_fact.run_instant())
-    assert rows(lake.read("gold", "sales_fact")) == rows(sales_fact.sales_fact(spark, odd, first_batches_through=100))
+    assert rows(sales_fact.fact_table(lake).read()) == rows(sales_fact.sales_fact(spark, odd, first_batches_through=100))
 
 
 def test_forecast_beats_the_last_close(spark, data_root):
