@@ -18,7 +18,7 @@ many rows as the corpus has words, so windows are first narrowed down:
 
 Both steps send packed arrays, dealt by hash. Within a slice of documents, what several of
 them share is settled at once and sent on for one of them only, so a passage in a third of all
-documents gives each task one entry per slice.
+documents gives each task one entry per slice. What is found goes back packed by groups of keys, then by key.
 
 Null and empty texts have no words. Texts that lose nothing stay as they are, white space included.
 Rows with equal keys never remove words from each other. Rows with a null key are left as they are.
@@ -39,6 +39,7 @@ from quarry.llm.text import slices
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
+CHARS_PER_PART = 20_000_000
 
 
 def rounds_for(length: int) -> int:
@@ -97,18 +98,31 @@ def _first_of_equal(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, n
     return keys, hashes, first, ~first | np.append(~first[1:], False)[:len(keys)]
 
 
-def _gather(kind: type, later_only: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Per part: the hashes that each key shares with another key, or with a smaller one only."""
+def _gather(kind: type, later_only: bool, groups: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Per part: the hashes that each key shares with another key, or with a smaller one only, in one row for each group of keys."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         done = rows["settled"].to_numpy(dtype=bool)
         keys, hashes = ([np.frombuffer(b"".join(rows[c][m]), t) for m in (done, ~done)] for c, t in (("keys", np.int64), ("hashes", kind)))
         k, h, first, shared = _first_of_equal(keys[1], hashes[1])
         pick = ~first if later_only else shared
         k, h = np.concatenate([keys[0], k[pick]]), np.concatenate([hashes[0], h[pick]])
-        order = np.argsort(k, kind="stable")
-        k, h = k[order], h[order]
-        at = np.flatnonzero(np.append(True, k[1:] != k[:-1])[:len(k)])
-        return pd.DataFrame({"key": k[at], "found": [x.tobytes() for x in np.split(h, at[1:])] if len(at) else []})
+        group = (mix(k.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+        return pd.DataFrame([(g, k[i].tobytes(), h[i].tobytes()) for g, i in _by_value(group)], columns=["group", "keys", "hashes"])
+    return run
+
+
+def _by_value(values: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each distinct value with the places where it stands."""
+    order = np.argsort(values, kind="stable")
+    at = np.flatnonzero(np.append(True, np.diff(values[order]) != 0)[:len(order)])
+    return [(int(values[i[0]]), i) for i in np.split(order, at[1:])] if len(at) else []
+
+
+def _per_key(kind: type) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Per group of keys: one row for each key, with all its hashes."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, hashes = np.frombuffer(b"".join(rows["keys"]), np.int64), np.frombuffer(b"".join(rows["hashes"]), kind)
+        return pd.DataFrame([(k, hashes[i].tobytes()) for k, i in _by_value(keys)], columns=["key", "known"])
     return run
 
 
@@ -125,8 +139,12 @@ def _strip(text: str, removed: np.ndarray) -> str:
 
 def drop_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Replace ``text`` by what is left of it, and add ``n_words`` (before) and ``n_removed``."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed, found = "part int, settled boolean, keys binary, hashes binary", "key bigint, found binary"
+    rows, chars = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length(text)), F.lit(0))).first()
+    # A part is held whole by a task, so parts grow in number, not in size. With as many groups of keys as this leaves,
+    # parts send no more rows than there are documents, however many parts there are.
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), chars // CHARS_PER_PART)
+    groups = max(rows // parts, 1)
+    packed, grouped = "part int, settled boolean, keys binary, hashes binary", "group bigint, keys binary, hashes binary"
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def read(batch: pd.DataFrame, columns: tuple[str, ...]) -> Iterator[tuple]:
@@ -150,7 +168,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id
                 owner, place, hashes, span = anchors(words, counts, length)
                 short = hashes.astype(np.uint32)
                 edges, ends = np.searchsorted(owner, np.arange(len(keys) + 1)), np.cumsum(counts)
-                hit = np.concatenate([np.isin(short[a:b], np.frombuffer(b"".join(k), np.uint32))
+                hit = np.concatenate([np.isin(short[a:b], np.frombuffer(k, np.uint32))
                                       for a, b, k in zip(edges, edges[1:], known, strict=False)])
                 # All windows around an anchor that was found elsewhere too.
                 starts = (place[hit, None] - np.arange(length - span + 1)).ravel()
@@ -168,7 +186,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id
                 for t, k, end, n in zip(texts, known, ends, counts, strict=True):
                     gone = np.zeros(n, bool)
                     if k is not None and n >= length:
-                        again = np.isin(windows[end - n:end - length + 1], np.frombuffer(b"".join(k), np.uint64))
+                        again = np.isin(windows[end - n:end - length + 1], np.frombuffer(k, np.uint64))
                         depth = np.zeros(n + 1, int)
                         depth[:len(again)] += again
                         depth[length:length + len(again)] -= again
@@ -179,8 +197,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id
             yield batch.drop(columns=["known", "text"]).assign(text=left, n_words=sizes, n_removed=removed)
 
     def shared(rows: DataFrame, kind: type, later_only: bool) -> DataFrame:
-        return (rows.groupBy("part").applyInPandas(_gather(kind, later_only), found)
-                .groupBy("key").agg(F.collect_list("found").alias("known")))
+        return (rows.groupBy("part").applyInPandas(_gather(kind, later_only, groups), grouped)
+                .groupBy("group").applyInPandas(_per_key(kind), "key bigint, known binary"))
 
     anchored = source.where("key IS NOT NULL").mapInPandas(send_anchors, packed)
     # A left join without a filter, as the last one: both then use one shuffle of the texts.
