@@ -7,11 +7,12 @@ happens only once the new files are complete.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -24,28 +25,46 @@ def table_size(df: DataFrame) -> tuple[int, int]:
     return int(row[0] or 0), int(row[1] or 0)
 
 
-def compacted(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """The same rows spread over as many partitions as files of ``target_bytes`` they fill.
+def file_groups(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """(file, bytes, bin): the files of a table that are small, and with which others each should be rewritten.
 
-    The number of output files comes from the input's on-disk size, which
-    stays a good estimate because the rewrite keeps the format and columns.
+    Files of three quarters of the target or more are left out: rewriting them gains nothing. The others are taken by size and fill
+    bins of ``target_bytes`` one after another; a bin with a single file is left out too.
     """
-    _, size = table_size(df)
-    n = max(1, math.ceil(size / target_bytes))
-    return df.repartition(n)
+    files = (df.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"))
+             .groupBy("file").agg(F.max("bytes").alias("bytes")).where(F.col("bytes") < 0.75 * target_bytes))
+    # One short row for every file, as in any listing of the table.
+    upto = F.sum("bytes").over(Window.orderBy(F.desc("bytes"), "file"))
+    bins = files.withColumn("bin", F.floor((upto - 1) / target_bytes))
+    return bins.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("bin"))).where("_n > 1").drop("_n")
+
+
+def compacted(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> tuple[DataFrame, list[str]]:
+    """The rows of the table's small files, one partition for each new file, and the paths of the files that stay."""
+    bins = file_groups(df, target_bytes)
+    stay = (df.select(F.col("_metadata.file_path").alias("file")).distinct().join(bins, "file", "left_anti").collect())
+    count = (bins.agg(F.max("bin")).first()[0] or 0) + 1
+    small = df.withColumn("file", F.col("_metadata.file_path")).join(bins.select("file", "bin"), "file")
+    return small.repartition(count, "bin").select(*df.columns), [r["file"] for r in stay]
 
 
 def with_buckets(df: DataFrame, cols: Sequence[str], buckets: int) -> DataFrame:
     """``df`` with ``_b_<column>``: about equally filled buckets of each column by value, nulls in the last.
 
-    The bounds are approximate percentiles, so a few far-off values don't push all others into one bucket.
+    The bounds are approximate percentiles, so a few far-off values don't push all others into one bucket. A bucket's
+    number is its bounds' place among all percentiles: where a frequent value spans many of them, numbers are left
+    free, and every column's numbers cover the whole range up to ``buckets``.
     """
     shares = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(*[F.percentile_approx(F.col(c).cast("double"), shares).alias(c) for c in cols]).first()
     for c in cols:
-        splits = [-math.inf, *sorted(set(bounds[c] or [0.0])), math.inf]
-        df = Bucketizer(splits=splits, inputCol=f"_d_{c}", outputCol=f"_b_{c}", handleInvalid="keep").transform(
-            df.withColumn(f"_d_{c}", F.coalesce(F.col(c).cast("double"), F.lit(math.nan)))).drop(f"_d_{c}")
+        all_bounds = bounds[c] or [0.0]
+        distinct = sorted(set(all_bounds))
+        places = [0, *[bisect.bisect_right(all_bounds, b) for b in distinct], buckets]
+        splits = [-math.inf, *distinct, math.inf]
+        df = Bucketizer(splits=splits, inputCol=f"_d_{c}", outputCol=f"_n_{c}", handleInvalid="keep").transform(
+            df.withColumn(f"_d_{c}", F.coalesce(F.col(c).cast("double"), F.lit(math.nan))))
+        df = df.withColumn(f"_b_{c}", F.get(F.lit(places), F.col(f"_n_{c}").cast("int"))).drop(f"_d_{c}", f"_n_{c}")
     return df
 
 
@@ -74,11 +93,16 @@ def clustered(df: DataFrame, cols: Sequence[str], files: int, tiebreak: str | No
     return placed.withColumn("_z", z).repartitionByRange(files, *order).sortWithinPartitions(*order).select(*df.columns)
 
 
-def evenly_sized(df: DataFrame) -> DataFrame:
-    """Rows rebalanced into partitions of about the adaptive advisory size, whatever the key skew.
+def bytes_per_row(df: DataFrame, folder: str, sample_rows: int = 100_000) -> float:
+    """Bytes that a row takes in a Parquet file, from writing a random sample to ``folder``, a new one."""
+    df.sample(min(1.0, sample_rows / max(df.count(), 1)), seed=11).coalesce(1).write.parquet(folder)
+    written = df.sparkSession.read.schema(df.schema).parquet(folder)
+    return table_size(written)[1] / max(written.count(), 1)
+
+
+def evenly_sized(df: DataFrame, row_bytes: float, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rows dealt out in turn to one partition per file of about ``target_bytes``, whatever their keys are.
 
-    The rebalance shuffle spreads rows round-robin and adaptive execution
-    splits or merges its partitions to ``spark.sql.adaptive.advisoryPartitionSizeInBytes``,
-    so no file is empty and none far above the target.
+    ``row_bytes`` is what a row takes on disk. No partition is empty unless the table is.
     """
-    return df.hint("rebalance")
+    return df.repartition(max(1, round(df.count() * row_bytes / target_bytes)))

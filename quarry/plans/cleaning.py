@@ -104,7 +104,7 @@ def price_with_tax(spark: SparkSession, root: str, rate: float = 0.12) -> DataFr
 
 
 def address_split(spark: SparkSession, root: str) -> DataFrame:
-    """Street line and locality of the two-line address; locality splits at the first ', '."""
+    """Street line and locality of the two-line address; locality splits at the first ', ', and without one it is all town."""
     df = _customers(spark, root, ["CustomerId", "Address"])
     lines = F.split(F.col("Address"), r"\r?\n")
     locality = F.get(lines, 1)
@@ -113,7 +113,7 @@ def address_split(spark: SparkSession, root: str) -> DataFrame:
         "CustomerId",
         F.get(lines, 0).alias("street_line"),
         locality.alias("locality_line"),
-        F.when(comma > 0, F.substring_index(locality, ", ", 1)).alias("town"),
+        F.substring_index(locality, ", ", 1).alias("town"),
         F.when(comma > 0, F.substr(locality, comma + F.lit(2))).alias("postal_part"),
     )
 

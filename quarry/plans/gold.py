@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.calendar import audit_stamp, month_start, month_year, run_instant
 from quarry.operators.ranking import top_ties
-from quarry.plans.silver import refined
-from quarry.session import new_run_dir, use_utc
+from quarry.plans.silver import load_batch, refined, silver_table
+from quarry.session import checkpoint_root, new_run_dir, use_utc
+from quarry.sources.keyed import KeyedTable
 from quarry.sources.lake import Lake
-from quarry.sources.tables import ORDERS, PRODUCTS, SALES
+from quarry.sources.tables import ORDERS, PRODUCTS, SALES, read_bronze
 
 
 def top_product_by_month(sales: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -53,14 +54,6 @@ def avg_order_value(orders: DataFrame, sales: DataFrame) -> DataFrame:
                                           F.avg(F.col("units").cast("double")).alias("avg_order_value"))
 
 
-def sales_per_product(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Sale count and total quantity per product, with the product's name (null when unknown)."""
-    agg = (sales.where(F.col("ProductId").isNotNull()).groupBy("ProductId")
-           .agg(F.count(F.lit(1)).alias("sale_count"), F.sum("Quantity").alias("total_quantity")))
-    return agg.join(products.select("ProductId", "Name"), "ProductId", "left").select(
-        "ProductId", "Name", "sale_count", "total_quantity")
-
-
 def top_countries(products: DataFrame, k: int = 3) -> DataFrame:
     """The k manufacturing countries with the most products; ties by the smaller name."""
     counts = (products.where(F.col("ManufacturedCountry").isNotNull()).groupBy("ManufacturedCountry")
@@ -68,39 +61,90 @@ def top_countries(products: DataFrame, k: int = 3) -> DataFrame:
     return counts.orderBy(F.desc("product_count"), F.asc("ManufacturedCountry")).limit(k)
 
 
-def _publish(spark: SparkSession, df: DataFrame, table: str, keep_columns: bool = False) -> DataFrame:
-    lake = Lake(spark, new_run_dir(spark, f"gold-{table}"))
-    version = lake.publish_keep_columns(df, "gold", table) if keep_columns else lake.publish(df, "gold", table, 0)
+def _publish(spark: SparkSession, df: DataFrame, table: str, lake: Lake | None, keep_columns: bool = False) -> DataFrame:
+    lake = lake or Lake(spark, new_run_dir(spark, f"gold-{table}"))
+    version = lake.publish_keep_columns(df, "gold", table) if keep_columns else lake.publish(df, "gold", table)
     return lake.spark.read.table(lake.register("gold", table, version))
 
 
-def gold_top_product_by_month(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
-    """The flagship report: per order month, the best-selling product names, written to gold."""
+def gold_top_product_by_month(spark: SparkSession, root: str, now: dt.datetime | None = None, lake: Lake | None = None) -> DataFrame:
+    """The flagship report: per order month, the best-selling product names, written to gold.
+
+    In a lake that holds earlier versions of the report, columns that only those have are kept, as nulls.
+    """
     use_utc(spark)
     now = now or run_instant()
     report = top_product_by_month(refined(spark, root, SALES), refined(spark, root, ORDERS), refined(spark, root, PRODUCTS))
-    return _publish(spark, report.withColumn("InsertedDatetime", audit_stamp(now)), "top_sold_products", keep_columns=True)
+    return _publish(spark, report.withColumn("InsertedDatetime", audit_stamp(now)), "top_sold_products", lake, keep_columns=True)
 
 
-def gold_top_customers(spark: SparkSession, root: str) -> DataFrame:
+def gold_top_customers(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """The five customers with the most refined orders, written to gold."""
     use_utc(spark)
-    return _publish(spark, top_customers(refined(spark, root, ORDERS)), "top_customers")
+    return _publish(spark, top_customers(refined(spark, root, ORDERS)), "top_customers", lake)
 
 
-def gold_avg_order_value(spark: SparkSession, root: str) -> DataFrame:
+def gold_avg_order_value(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """Average units per order for each customer, written to gold."""
     use_utc(spark)
-    return _publish(spark, avg_order_value(refined(spark, root, ORDERS), refined(spark, root, SALES)), "avg_order_value")
+    return _publish(spark, avg_order_value(refined(spark, root, ORDERS), refined(spark, root, SALES)), "avg_order_value", lake)
 
 
-def gold_sales_per_product(spark: SparkSession, root: str) -> DataFrame:
-    """Sale count and total quantity per product with its name, written to gold."""
+def gold_top_countries(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """The three manufacturing countries with the most products, written to gold."""
     use_utc(spark)
-    return _publish(spark, sales_per_product(refined(spark, root, SALES), refined(spark, root, PRODUCTS)), "sales_per_product")
+    return _publish(spark, top_countries(refined(spark, root, PRODUCTS)), "top_countries", lake)
 
 
-def gold_top_countries(spark: SparkSession, root: str) -> DataFrame:
-    """The three manufacturing countries with the most products, written to gold."""
+# ---------------------------------------------------------------- sales per product, kept up to date
+
+def product_totals(lake: Lake) -> KeyedTable:
+    """Sale rows, units and rows with a quantity per product."""
+    return KeyedTable(lake, "gold", "product_totals", "ProductId")
+
+
+def _signed(sales: DataFrame, sign: int) -> DataFrame:
+    known = F.col("Quantity").isNotNull().cast("long")
+    return sales.where("ProductId IS NOT NULL").select(
+        "ProductId", F.lit(sign).cast("long").alias("sales"), (sign * F.coalesce("Quantity", F.lit(0))).alias("units"), (sign * known).alias("known"))
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("ProductId").agg(*[F.sum(c).alias(c) for c in ("sales", "units", "known")])
+
+
+def load_sales(lake: Lake, batch: DataFrame, now: dt.datetime) -> None:
+    """Upsert a bronze batch into the silver sales and bring the totals per product up to date.
+
+    What the batch's sales counted before is subtracted and what they count now is added, so the work follows
+    the batch, not the whole table.
+    """
+    silver, totals = silver_table(lake, SALES), product_totals(lake)
+    if not totals.exists():
+        load_batch(lake, batch, SALES, now)
+        totals.create(_summed(_signed(silver.read(), 1)))
+        return
+    checkpoint_root(lake.spark)
+    sent = batch.select(SALES.key).where("SaleId IS NOT NULL").distinct()
+    touched = silver.parts_of(sent)
+    # Stored, as the load below changes what is read here.
+    before = _summed(_signed(silver.read(touched).join(sent, SALES.key, "left_semi"), -1)).checkpoint()
+    load_batch(lake, batch, SALES, now)
+    after = _summed(_signed(silver.read(touched).join(sent, SALES.key, "left_semi"), 1))
+    changes = _summed(before.unionByName(after)).where("sales <> 0 OR units <> 0 OR known <> 0").checkpoint()
+    moved = totals.parts_of(changes)
+    totals.replace(moved, _summed(totals.read(moved).unionByName(changes)).where("sales > 0"))
+
+
+def gold_sales_per_product(spark: SparkSession, root: str, lake: Lake | None = None, now: dt.datetime | None = None,
+                           first_batches_through: int = 26) -> DataFrame:
+    """Sale count and total quantity per product with its name, kept up to date through a first load and a later one."""
     use_utc(spark)
-    return _publish(spark, top_countries(refined(spark, root, PRODUCTS)), "top_countries")
+    lake, now = lake or Lake(spark, new_run_dir(spark, "gold-sales_per_product")), now or run_instant()
+    bronze = read_bronze(spark, root, SALES)
+    load_sales(lake, bronze.where(F.col("_batch_id") <= first_batches_through), now)
+    load_sales(lake, bronze.where(F.col("_batch_id") > first_batches_through), now)
+    names = refined(spark, root, PRODUCTS).select("ProductId", "Name")
+    report = product_totals(lake).read().join(names, "ProductId", "left").select(
+        "ProductId", "Name", F.col("sales").alias("sale_count"), F.when(F.col("known") > 0, F.col("units")).alias("total_quantity"))
+    return _publish(spark, report, "sales_per_product", lake)

@@ -6,12 +6,14 @@ written files sees, so the result checks the write itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.layout import clustered, compacted, evenly_sized, table_size, TARGET_FILE_BYTES
+from quarry.operators.layout import TARGET_FILE_BYTES, bytes_per_row, clustered, compacted, evenly_sized, table_size
 from quarry.plans.silver import refined
-from quarry.session import new_run_dir, use_utc
+from quarry.session import checkpoint_root, new_run_dir, use_utc
 from quarry.sources import files
 from quarry.sources.lake import Lake
 from quarry.sources.tables import CUSTOMERS, SALES, read_table
@@ -67,11 +69,18 @@ def orc_roundtrip(spark: SparkSession, root: str, batch: int = 7) -> DataFrame:
     return files.read_orc(spark, path).where(F.col("_batch_id") == batch)
 
 
-def compact_files(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Bronze sales rewritten as files near ``target_bytes``, published as a new version."""
-    lake = Lake(spark, new_run_dir(spark, "compact"))
-    lake.publish(compacted(read_table(spark, root, "bronze_sales"), target_bytes), "bronze", "sales")
-    return lake.read("bronze", "sales")
+def compact_files(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES, lake: Lake | None = None) -> DataFrame:
+    """Bronze sales with its small files rewritten as files near ``target_bytes``; files that are large enough stay.
+
+    The new files go to a folder of their own. Once they are complete, the list of files that make up the table is published.
+    """
+    lake = lake or Lake(spark, new_run_dir(spark, "compact"))
+    small, stay = compacted(read_table(spark, root, "bronze_sales"), target_bytes)
+    if not small.isEmpty():
+        small.write.parquet(folder := f"{lake.root}/bronze/sales-{uuid.uuid4().hex[:12]}")
+        stay = [*stay, *spark.read.parquet(folder).inputFiles()]
+    lake.publish(spark.range(1).select(F.explode(F.lit(stay)).alias("file")), "bronze", "sales_files")
+    return spark.read.parquet(*[r["file"] for r in lake.read("bronze", "sales_files").collect()])
 
 
 def zorder_cluster(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES,
@@ -89,9 +98,12 @@ def zorder_cluster(spark: SparkSession, root: str, target_bytes: int = TARGET_FI
     return lake.read("bronze", "sales_clustered")
 
 
-def sized_write(spark: SparkSession, root: str) -> DataFrame:
-    """Refined sales written as evenly sized files despite the skewed best-selling product."""
+def sized_write(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES, lake: Lake | None = None) -> DataFrame:
+    """Refined sales written as files of about ``target_bytes`` despite the skewed best-selling product."""
     use_utc(spark)
-    lake = Lake(spark, new_run_dir(spark, "sized"))
-    lake.publish(evenly_sized(refined(spark, root, SALES)), "silver", "sales_sized")
+    lake = lake or Lake(spark, new_run_dir(spark, "sized"))
+    checkpoint_root(spark)
+    sales = refined(spark, root, SALES).checkpoint()
+    row_bytes = bytes_per_row(sales, f"{lake.root}/_samples/{uuid.uuid4().hex[:12]}")
+    lake.publish(evenly_sized(sales, row_bytes, target_bytes), "silver", "sales_sized")
     return lake.read("silver", "sales_sized")

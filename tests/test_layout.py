@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from quarry.operators.layout import clustered, compacted, evenly_sized, with_buckets, z_value
+from quarry.operators.layout import bytes_per_row, clustered, compacted, evenly_sized, table_size, with_buckets, z_value
 from quarry.sources.lake import Lake
 
 
@@ -28,14 +28,40 @@ def test_compaction_and_clustering_keep_rows(spark, scratch):
     df = spark.createDataFrame([(i, i % 7 if i % 3 else 1, i * 13 % 101) for i in range(500)], "id long, p long, o long")
     df.repartition(20).write.parquet(f"{scratch}/many")
     many = spark.read.parquet(f"{scratch}/many")
-    assert multiset(compacted(many)) == multiset(df)
-    assert compacted(many).rdd.getNumPartitions() == 1
+    small, stay = compacted(many)
+    assert multiset(small) == multiset(df) and stay == [] and small.rdd.getNumPartitions() == 1
     c = clustered(df, ["p", "o"], 8, tiebreak="id")
     assert multiset(c) == multiset(df)
     spans = c.groupBy(F.spark_partition_id().alias("part")).agg(
         (F.max("o") - F.min("o")).alias("o_span"), (F.max("p") - F.min("p")).alias("p_span")).collect()
     assert sum(r["o_span"] for r in spans) / len(spans) < 100
-    assert multiset(evenly_sized(df)) == multiset(df)
+    assert multiset(evenly_sized(df, 100)) == multiset(df)
+
+
+def test_compaction_leaves_large_files_alone(spark, scratch):
+    df = spark.range(60_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    df.where("id < 30000").coalesce(1).write.mode("append").parquet(f"{scratch}/mixed")
+    df.where("id >= 30000").repartition(12).write.mode("append").parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    large = table_size(mixed)[1] // 2
+    small, stay = compacted(mixed, large * 2 // 5)
+    assert len(stay) == 1 and small.rdd.getNumPartitions() == 3
+    assert multiset(small.select("id")) == [(i,) for i in range(30_000, 60_000)]
+
+
+def test_files_come_near_their_target_size(spark, scratch):
+    df = spark.range(60_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    for target in (400_000, 900_000):
+        evenly_sized(df, bytes_per_row(df, f"{scratch}/sample{target}", 20_000), target).write.parquet(f"{scratch}/{target}")
+        sizes = [r[0] for r in spark.read.parquet(f"{scratch}/{target}").select("_metadata.file_path", "_metadata.file_size").distinct().select("file_size").collect()]
+        assert len(sizes) > 2 and all(0.8 * target <= s <= 1.2 * target for s in sizes)
+
+
+def test_clustered_files_are_narrow_in_both_columns_despite_a_frequent_value(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") % 3 == 0, 5).otherwise(F.col("id") * 7919 % 300).alias("p"), (F.col("id") * 104729 % 9973).alias("o"))
+    spans = clustered(df, ["p", "o"], 16).groupBy(F.spark_partition_id().alias("f")).agg(
+        (F.max("p") - F.min("p")).alias("p"), (F.max("o") - F.min("o")).alias("o")).collect()
+    assert len(spans) == 16 and sum(s["p"] for s in spans) < 16 * 150 and sum(s["o"] for s in spans) < 16 * 4900
 
 
 def test_z_value_interleaves_bits(spark):

@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.calendar import run_instant
 from quarry.operators import history as H
-from quarry.plans import salary
+from quarry.plans import gold, salary
+from quarry.plans.silver import refine
 from quarry.sources.json_shapes import read_concatenated
 from quarry.sources.lake import Lake
+from quarry.sources.tables import SALES, read_bronze
 from quarry.streaming.files import ingest_csv
 
 
@@ -68,3 +71,30 @@ def test_concatenated_objects_may_hold_objects(spark, scratch):
     spark.createDataFrame([("".join(objects),)], "value string").write.text(f"{scratch}/j")
     got = read_concatenated(spark, f"{scratch}/j/*.txt").orderBy("ordinal").select(F.col("object_text")).collect()
     assert [r[0] for r in got] == objects
+
+
+def test_deeply_nested_objects_come_back_whole(spark, scratch):
+    deep = '{"a":' * 100 + '"} {"' + "}" * 100
+    objects = [deep, "{}", '{"s":"}{","t":[{"u":1},{"u":{}}]}', '{"q":"\\\\\\"}{"}', deep]
+    spark.createDataFrame([("".join(objects),), (" ".join(objects),)], "value string").repartition(2).write.text(f"{scratch}/deep")
+    found = read_concatenated(spark, f"{scratch}/deep/*.txt").orderBy("file", "ordinal").select("object_text").collect()
+    assert [r[0] for r in found] == objects * 2
+
+
+def test_gold_keeps_columns_of_earlier_reports(spark, odd, scratch):
+    lake = Lake(spark, scratch)
+    lake.publish(spark.createDataFrame([("May-2020", "pen", 3, "north")], "Order_MonthYear string, Name string, total_sales long, area string"), "gold", "top_sold_products")
+    for _ in range(2):
+        report = gold.gold_top_product_by_month(spark, odd, lake=lake)
+    assert report.columns == ["Order_MonthYear", "Name", "total_sales", "area", "InsertedDatetime"]
+    assert report.where("area IS NOT NULL").isEmpty() and not report.isEmpty()
+
+
+def test_product_totals_follow_the_batches(spark, odd, scratch):
+    lake, bronze, now = Lake(spark, scratch), read_bronze(spark, odd, SALES), run_instant()
+    for low, high in ((0, 20), (20, 21), (5, 21), (21, 60)):
+        batch = bronze.where((F.col("_batch_id") > low) & (F.col("_batch_id") <= high))
+        gold.load_sales(lake, batch, now)
+        want = refine(bronze.where(F.col("_batch_id") <= high), SALES).where("ProductId IS NOT NULL").groupBy("ProductId").agg(
+            F.count("*").alias("sales"), F.coalesce(F.sum("Quantity"), F.lit(0)).alias("units"), F.count("Quantity").alias("known"))
+        assert sorted(map(tuple, gold.product_totals(lake).read().collect())) == sorted(map(tuple, want.collect()))
