@@ -71,9 +71,12 @@ class Lake:
                 raise FileNotFoundError(f"table {layer}.{table} has no version under {self.root}")
         return self.spark.read.parquet(self.version_dir(layer, table, version))
 
-    def read_all(self, layer: str, table: str) -> DataFrame:
-        """The rows of all versions together, for tables whose versions only add rows; columns are the union over them."""
-        folders = self._published(layer, table).values()
+    def versions(self, layer: str, table: str) -> list[int]:
+        return sorted(self._published(layer, table))
+
+    def read_all(self, layer: str, table: str, versions: list[int] | None = None) -> DataFrame:
+        """The rows of all (or some) versions together, for tables whose versions only add rows; columns are the union over them."""
+        folders = [f for v, f in self._published(layer, table).items() if versions is None or v in versions]
         if not folders:
             raise FileNotFoundError(f"table {layer}.{table} has no version under {self.root}")
         return self.spark.read.option("mergeSchema", True).parquet(*folders)

@@ -68,7 +68,7 @@ def author_counts(spark: SparkSession, pattern: str, lake: Lake, checkpoint: str
 def catalogue_stream(spark: SparkSession, pattern: str, lake: Lake, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The current book catalogue, maintained from change files as they arrive."""
-    return apply_changes_stream(spark, book_change_stream(spark, pattern, max_files_per_trigger), lake, checkpoint)
+    return apply_changes_stream(book_change_stream(spark, pattern, max_files_per_trigger), lake, checkpoint)
 
 
 def orders_per_customer(spark: SparkSession, table: str, lake: Lake, checkpoint: str) -> DataFrame:

@@ -10,6 +10,7 @@ from quarry.plans import books, silver
 from quarry.sources.lake import Lake
 from quarry.sources.tables import ORDERS, SALES, read_bronze
 from quarry.streaming import jobs
+from quarry.streaming.cdc import apply_changes_stream
 
 # Made-up book change events for the test.
 EVENTS = [
@@ -65,9 +66,14 @@ def test_change_stream_equals_batch_apply_across_restarts(spark, scratch):
     out = jobs.catalogue_stream(spark, f"{feed}/f/*.json", lake, f"{scratch}/cp", max_files_per_trigger=1)
     want = books.catalogue(books.parse_events(spark.createDataFrame(EVENTS, SCHEMA)))
     assert catalogue_rows(out) == catalogue_rows(want)
+    # The second run wrote the books of its own files only.
+    assert {r["book_id"] for r in lake.read("cdc", "books").collect()} <= {"B2", "B3"}
     # A run with no new files changes nothing.
     again = jobs.catalogue_stream(spark, f"{feed}/f/*.json", lake, f"{scratch}/cp")
     assert catalogue_rows(again) == catalogue_rows(want)
+    # Folding the changes into one version changes nothing either.
+    folded = apply_changes_stream(jobs.book_change_stream(spark, f"{feed}/f/*.json"), lake, f"{scratch}/cp", fold_after=2)
+    assert lake.exists("cdc", "books_folded") and catalogue_rows(folded) == catalogue_rows(want)
 
 
 def _silver_rows(df, entity):

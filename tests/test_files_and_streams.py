@@ -8,7 +8,7 @@ from quarry.sources import files, json_shapes
 from quarry.sources.lake import Lake
 from quarry.streaming import bronze
 from quarry.streaming.aggregates import running_aggregate
-from quarry.streaming.files import ingest_csv, ingest_landed_files
+from quarry.streaming.files import ingest_csv, ingest_landed_files, read_landed_lines
 
 
 def land(root, rel, lines, mtime):
@@ -30,7 +30,7 @@ SECOND = {
 
 
 def test_file_ingestion_is_exactly_once_across_runs(spark, scratch):
-    zone, raw, cp = f"{scratch}/zone", f"{scratch}/raw", f"{scratch}/cp"
+    zone, raw, cp = f"{scratch}/zone", Lake(spark, f"{scratch}/raw"), f"{scratch}/cp"
     for i, (rel, lines) in enumerate(FIRST.items()):
         land(zone, rel, lines, 1_700_000_000 + i)
     first = ingest_landed_files(spark, f"{zone}/landing/*/*/*", raw, cp, max_files_per_trigger=1)
@@ -46,6 +46,23 @@ def test_file_ingestion_is_exactly_once_across_runs(spark, scratch):
         ("landing/customers/2026-01-05/b.json", 1), ("landing/customers/2026-02-02/c.json", 1), ("landing/orders/2026-01-05/a.json", 1)]
 
 
+def test_one_large_file_is_read_in_splits_with_the_same_line_numbers(spark, scratch):
+    lines = [f"{i} {'x' * (i * 37 % 200)}" if i % 11 else "" for i in range(20_000)]
+    land(f"{scratch}/zone", "landing/orders/2026-01-05/large.json", lines, 1_700_000_000)
+    land(f"{scratch}/zone", "landing/orders/2026-01-05/small.json", lines[:5], 1_700_000_001)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        stream, seen = read_landed_lines(spark, f"{scratch}/zone/landing/*/*/*"), []
+        stream.writeStream.foreachBatch(lambda b, _: seen.append(b.select("path", "split").distinct().count())).option(
+            "checkpointLocation", f"{scratch}/cp1").trigger(availableNow=True).start().awaitTermination()
+        rows = ingest_landed_files(spark, f"{scratch}/zone/landing/*/*/*", Lake(spark, f"{scratch}/raw"), f"{scratch}/cp2").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert seen[0] > 10
+    large = {r["line_number"]: r["line"] for r in rows if r["path"].endswith("large.json")}
+    assert len(rows) == 20_005 and large == dict(enumerate(lines, 1))
+
+
 def test_bronze_ingest_grows_columns_and_quarantines(spark, scratch):
     zone, lake, cp = f"{scratch}/zone", f"{scratch}/lake", f"{scratch}/cp"
     for i, (rel, lines) in enumerate(FIRST.items()):
