@@ -14,6 +14,7 @@ parts are known. Null, empty or text-free pages give an empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from random import Random
@@ -50,12 +51,14 @@ class Page(HTMLParser):
         self.tags, self.parents, self.words, self.marked = ["#page"], [-1], [frozenset()], [True]
         self.texts: list[tuple[int, int, str, bool]] = []
         self.open: list[tuple[str, int]] = [("#page", 0)]
+        self.open_tags = Counter()               # so that no end looks through a deep page in vain
         self.block = self.silent = self.links = 0
         self.feed(html)
         self.close()
 
     def _end(self, depth: int) -> None:
         for tag, _ in self.open[depth:]:
+            self.open_tags[tag] -= 1
             self.silent -= tag in SILENT
             self.links -= tag == "a"
             self.block += tag not in INLINE
@@ -63,6 +66,8 @@ class Page(HTMLParser):
 
     def _end_open(self, tags: frozenset[str], within: frozenset[str]) -> None:
         """End the innermost open element of ``tags``, unless an element of ``within`` stands between."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return None
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] in tags:
                 return self._end(depth)
@@ -79,6 +84,8 @@ class Page(HTMLParser):
             if tag in ENDED_BY_SAME:
                 self._end_open(frozenset([tag]), frozenset(["ul", "ol", "dl", "table", "select"]))
         if tag in VOID:
+            if tag == "br" and not self.silent:
+                self.texts.append((self.open[-1][1], self.block, " ", self.links > 0))
             return
         node = self.open[-1][1]
         if tag not in INLINE:
@@ -89,19 +96,17 @@ class Page(HTMLParser):
             self.marked.append("data-keep" in found)
             node = len(self.tags) - 1
         self.open.append((tag, node))
+        self.open_tags[tag] += 1
         self.silent += tag in SILENT
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and any(t in FOREIGN for t, _ in self.open):
+        if tag not in VOID and any(self.open_tags[t] for t in FOREIGN):
             self._end(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                return self._end(depth)
-        return None
+        self._end_open(frozenset([tag]), frozenset())
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():

@@ -13,7 +13,6 @@ texts without a letter are ``und`` with score 0. Rows are predicted one by one f
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +26,6 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(text: str) -> np.ndarray:
@@ -134,7 +132,7 @@ def identify(docs: DataFrame, model: ByteCNN, key: str = "doc_id", text: str = "
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         net = shared.value
         for batch in batches:
-            texts = [t if t and _LETTER.search(t) else "" for t in batch["text"]]
+            texts = [t if t and any(map(str.isalpha, t)) else "" for t in batch["text"]]
             for a, b in slices([len(t) for t in texts], 500_000):
                 rows = [windows(t) for t in texts[a:b]]
                 starts = np.cumsum([0, *map(len, rows)])[:-1]

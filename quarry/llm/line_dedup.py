@@ -92,20 +92,20 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4, key
     for b in range(batches):
         runs.add(docs.where(F.pmod(F.xxhash64(key), F.lit(batches)) == b).select(text), text)
     runs.common().write.parquet(common := f"{runs.root}/common")
+    # The document's own columns travel as one, so their names can't clash with those here.
     same_row = F.xxhash64(F.col(key), F.col(text), F.length(text))
-    lines = docs.select(same_row.alias("_row"), F.explode(F.array_distinct(line_keys(F.col(text)))).alias("key"))
+    lines = docs.select(same_row.alias("row"), F.explode(F.array_distinct(line_keys(F.col(text)))).alias("key"))
     found = (lines.where("key IS NOT NULL").join(docs.sparkSession.read.parquet(common), "key")
-             .groupBy("_row").agg(F.collect_set("key").alias("_drop")))
-    body = F.coalesce(F.col(text), F.lit(""))
+             .groupBy("row").agg(F.collect_set("key").alias("common")))
+    own = F.col("doc")[text]
+    all_lines = F.split(F.coalesce(own, F.lit("")), "\n")
 
-    def without(drop: Column) -> Column:
-        pairs = F.arrays_zip(F.split(body, "\n").alias("line"), line_keys(F.col(text)).alias("key"))
-        left = F.filter(pairs, lambda x: x["key"].isNull() | ~F.array_contains(drop, x["key"]))
+    def without(common_keys: Column) -> Column:
+        pairs = F.arrays_zip(all_lines.alias("line"), line_keys(own).alias("key"))
+        left = F.filter(pairs, lambda x: x["key"].isNull() | ~F.array_contains(common_keys, x["key"]))
         return F.transform(left, lambda x: x["line"])
 
-    return (docs.withColumn("_row", same_row).join(found, "_row", "left")
-            .withColumn("_left", F.when(F.col("_drop").isNull(), F.split(body, "\n")).otherwise(without(F.col("_drop"))))
-            .withColumns({"n_lines": F.size(F.split(body, "\n")).cast("long"),
-                          "n_dropped": (F.size(F.split(body, "\n")) - F.size("_left")).cast("long"),
-                          text: F.array_join("_left", "\n")})
-            .drop("_row", "_drop", "_left"))
+    left = (docs.select(same_row.alias("row"), F.struct(*docs.columns).alias("doc")).join(found, "row", "left")
+            .withColumn("left", F.when(F.col("common").isNull(), all_lines).otherwise(without(F.col("common")))))
+    return left.select(*[(F.array_join("left", "\n") if c == text else F.col("doc")[c]).alias(c) for c in docs.columns],
+                       F.size(all_lines).cast("long").alias("n_lines"), (F.size(all_lines) - F.size("left")).cast("long").alias("n_dropped"))

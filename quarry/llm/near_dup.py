@@ -292,5 +292,5 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80, miss: float = 1e-6,
 
 def keep_one(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each component, the one with the smallest key; columns unchanged."""
-    dropped = link(docs, size, percent, key=key, text=text).where("NOT kept").select(F.col(key).alias("_key")).distinct()
-    return docs.join(dropped, F.col(key) == F.col("_key"), "left_anti")
+    dropped = link(docs, size, percent, key=key, text=text).where("NOT kept").select(key).distinct()
+    return docs.join(dropped, key, "left_anti").select(*docs.columns)

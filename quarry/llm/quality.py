@@ -85,12 +85,13 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     counts = let(words(body), lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
                                                  repeated_words(w).alias("n_repeat_words")))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return (docs.drop(*names).withColumn("_counts", counts)
-            .withColumns({"n_words": F.col("_counts.n_words"),
+    both = max(docs.columns, key=len) + "_"        # no column has this name
+    return (docs.drop(*names).withColumn(both, counts)
+            .withColumns({"n_words": F.col(both)["n_words"],
                           "word_chars": (F.length(body) - count_spaces(body)).cast("long"),
                           "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)).cast("long"),
                           "n_dup_lines": repeated_lines(body),
-                          "n_repeat_words": F.col("_counts.n_repeat_words")}).drop("_counts"))
+                          "n_repeat_words": F.col(both)["n_repeat_words"]}).drop(both))
 
 
 def too_repetitive(n_words: Column, n_repeat_words: Column) -> Column:
@@ -126,11 +127,15 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text", samp
     body = F.coalesce(F.col(text), F.lit(""))
     sample = (docs.select(body.alias("text")).sample(min(1.0, sample_rows / total), seed=7)
               .select("text", F.size(words(F.col("text"))).alias("n")).checkpoint())
-    gains = []
-    for k, rule in enumerate(rules):
+    def run(rule: Rule) -> tuple[int, float]:
         began = time.perf_counter()
-        rejected = sample.where(rule.rejects(F.col("text"), F.col("n"))).count()
-        gains.append((-rejected / (time.perf_counter() - began), k))
+        return sample.where(rule.rejects(F.col("text"), F.col("n"))).count(), time.perf_counter() - began
+
+    # A rule that reads the text and rejects nothing takes the time that any job takes.
+    idle, gains = run(Rule("none", lambda text, n: F.length(text) < 0))[1], []
+    for k, rule in enumerate(rules):
+        rejected, took = run(rule)
+        gains.append((-rejected / max(took - idle, 0.001), k))
     return [rules[k] for _, k in sorted(gains)]
 
 

@@ -1,5 +1,7 @@
 """Trained operators: held-out accuracy, and fixed results where a page or text leaves no choice."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ def test_open_heads_and_self_closed_drawings():
         assert "".join(text for _, _, text, _ in html.Page(page).texts) == "Text"
 
 
+def test_line_breaks_part_words():
+    assert "".join(text for _, _, text, _ in html.Page("<p>one<br>two<br/>three</p>").texts) == "one two three"
+
+
+def test_deep_pages_take_time_in_proportion():
+    began = time.perf_counter()
+    page = html.Page("<div>" * 30_000 + "deep" + "</i></div>" * 30_000)
+    assert page.texts[0][2] == "deep" and time.perf_counter() - began < 5
+
+
 def test_extraction(spark):
     page = ("<html><head><title>t</title><style>p{}</style></head><body><nav><ul><li><a href=/>Home</a></li></ul></nav>"
             "<div class='ad'>Buy this.</div><article><h1>A  title &amp; more</h1><p><b>First\n part,<br> of it.<p>Second &lt;one&gt;.</p>"
@@ -44,6 +56,6 @@ def test_language_on_held_out_documents(spark, data_root):
 
 
 def test_texts_without_letters(spark):
-    rows = spark.createDataFrame([(1, None), (2, ""), (3, "12 !!"), (None, "a")], "doc_id bigint, text string")
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, "12 !! \u00bd \u00b2 \u2460"), (None, "a")], "doc_id bigint, text string")
     got = {r.doc_id: r for r in language.identify(rows, language.ByteCNN(["aa", "bb"])).collect()}
     assert all((got[k].lang_pred, got[k].score) == ("und", 0.0) for k in (1, 2, 3)) and got[None].lang_pred in ("aa", "bb")
