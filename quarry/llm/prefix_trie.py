@@ -172,9 +172,16 @@ def openings(convs: DataFrame) -> DataFrame:
     node and parent name openings; conv_id is the smallest conversation that starts with it and parent_conv_id that of its parent;
     then depth, n_convs, n_children, n_leaves, and saved_tokens: words that needn't be read again anywhere below.
     """
-    spark = convs.sparkSession
-    checkpoint_root(spark)
-    paths = _paths(convs).checkpoint()
+    return _openings(_stored_paths(convs))
+
+
+def _stored_paths(convs: DataFrame) -> DataFrame:
+    checkpoint_root(convs.sparkSession)
+    return _paths(convs).checkpoint()
+
+
+def _openings(paths: DataFrame) -> DataFrame:
+    spark = paths.sparkSession
     turns = paths.agg(F.sum(F.size("words") + 1)).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-turns // TURNS_PER_SHARD))
     found = (paths.repartitionByRange(shards, "path", "conv_id").sortWithinPartitions("path", "conv_id")
@@ -206,14 +213,16 @@ def _digest_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(node, state.hexdigest())], columns=["node", "ends_sha256"])
 
 
-def ends(convs: DataFrame) -> DataFrame:
+def _ends(paths: DataFrame) -> DataFrame:
     """(node, conv_id): the opening that is all of a conversation."""
-    full = F.aggregate("turns", F.lit(ROOT), lambda name, turn: F.unhex(F.md5(F.concat(name, F.unhex(_digest(turn))))))
-    return convs.select(full.alias("node"), F.col("conv_id").cast("long").alias("conv_id"))
+    turn = lambda i: F.substring("path", i * WIDTH + 1, F.lit(WIDTH))
+    full = F.aggregate(F.transform("words", lambda _, i: turn(i)), F.lit(ROOT), lambda name, digest: F.unhex(F.md5(F.concat(name, digest))))
+    return paths.select(full.alias("node"), "conv_id")
 
 
 def openings_with_ends(convs: DataFrame) -> DataFrame:
     """``openings`` with ends_sha256, a digest of the conversations that end there: their keys in order, joined by commas."""
-    digests = ends(convs).repartition("node").sortWithinPartitions("node", "conv_id").mapInPandas(_digest_lists, "node binary, ends_sha256 string")
-    return (openings(convs).join(digests, "node", "left")
+    paths = _stored_paths(convs)            # texts are read and hashed once for both
+    digests = _ends(paths).repartition("node").sortWithinPartitions("node", "conv_id").mapInPandas(_digest_lists, "node binary, ends_sha256 string")
+    return (_openings(paths).join(digests, "node", "left")
             .withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))))
