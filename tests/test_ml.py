@@ -73,3 +73,14 @@ def test_reloaded_model_scores_the_same(spark, bars, scratch):
     a = sorted((r["ticker"], r["date"], round(r["prediction"], 9)) for r in model.transform(clean).collect())
     b = sorted((r["ticker"], r["date"], round(r["prediction"], 9)) for r in again.transform(clean).collect())
     assert a == b
+
+
+def test_assembled_vectors_hold_the_features_of_every_clean_bar(spark, sf001):
+    clean = {(r["ticker"], r["date"]): r for r in spark.read.parquet(f"{sf001}/daily_prices.parquet").dropna(
+        subset=["open", "high", "low", "volume", "close"]).distinct().collect()}
+    got = ml.ml_assemble(spark, sf001).collect()
+    assert len(got) == len(clean) > 100
+    for r in got:
+        bar = clean[r["ticker"], r["date"]]
+        assert list(r["features"].toArray()) == [bar["open"], bar["high"], bar["low"], bar["volume"]]
+        assert r["close"] == bar["close"]
