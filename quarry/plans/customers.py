@@ -1,4 +1,4 @@
-"""Customers over time: repeated registrations, the history of their attributes, and how cohorts return."""
+"""Customers over time: repeated registrations, the history of their attributes, how cohorts return, and scores for campaigns."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from quarry.functions.calendar import month_start
 from quarry.functions.parsing import email_key, strip_ws
 from quarry.operators.dedupe import latest_per_key
 from quarry.operators.graph import components
-from quarry.plans.silver import refined
-from quarry.session import new_run_dir, use_utc
+from quarry.plans.silver import refined, trusted
+from quarry.session import checkpoint_root, new_run_dir, use_utc
 from quarry.sources.keyed import KeyedTable
 from quarry.sources.lake import Lake
-from quarry.sources.tables import CUSTOMERS, LINEAGE, ORDERS, read_bronze
+from quarry.sources.tables import CUSTOMERS, LINEAGE, ORDERS, SALES, read_bronze
 
 PERIOD = (CUSTOMERS.key, *CUSTOMERS.payload, "valid_from")
 
@@ -67,7 +67,7 @@ def load_history(lake: Lake, bronze: DataFrame) -> None:
     Batches come in order, one or several at a time; one that comes again changes nothing. Only partitions
     that hold customers of the new batches are read and written.
     """
-    table = history_table(lake)
+    table, bronze = history_table(lake), trusted(lake, bronze, CUSTOMERS)
     states = (latest_per_key(bronze, [CUSTOMERS.key, "_batch_id"], LINEAGE[1:], CUSTOMERS.payload)
               .withColumnRenamed("_batch_id", "valid_from").select(*PERIOD))
     if not table.exists():
@@ -116,3 +116,38 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Monthly retention of customer cohorts over the refined orders."""
     use_utc(spark)
     return cohort_retention(refined(spark, root, ORDERS))
+
+
+# ---------------------------------------------------------------- scores
+
+def score_fifths(rows: DataFrame, scores: dict[str, str]) -> DataFrame:
+    """Rate columns from 1 (lowest fifth) to 5: with ``k`` of ``n`` rows strictly below a value, 1 plus 5k/n rounded down.
+
+    ``scores`` names the score of each column, which holds whole numbers or dates and no nulls. Rows are counted per
+    distinct value first; totals per customer take few distinct values, so ordering those is light. What comes back
+    to build the scores from is the lowest value of each step, at most five per column.
+    """
+    number = {c: (F.unix_date(c) if t == "date" else F.col(c)).cast("long") for c, t in rows.dtypes if c in scores}
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), v.alias("value")) for c, v in number.items()]))
+    counts = rows.select(values.alias("v")).groupBy("v.name", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    column = Window.partitionBy("name")
+    ranked = counts.withColumns({"below": F.sum("n").over(column.orderBy("value")) - F.col("n"), "total": F.sum("n").over(column)})
+    lowest = ranked.groupBy("name", F.expr("int(5 * below DIV total)").alias("step")).agg(F.min("value").alias("value")).collect()
+    return rows.withColumns({score: 1 + F.greatest(F.lit(0), F.lit(0), *[F.when(number[c] >= r["value"], r["step"]) for r in lowest if r["name"] == c])
+                             for c, score in scores.items()})
+
+
+def rfm_scores(orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every buying customer's latest order, orders and units, each with its score, from refined orders and sales."""
+    per_order = sales.where("OrderId IS NOT NULL").groupBy("OrderId").agg(F.sum("Quantity").alias("units"))
+    bought = (orders.where("CustomerId IS NOT NULL AND Date IS NOT NULL").join(per_order, "OrderId", "left").groupBy("CustomerId")
+              .agg(F.max("Date").alias("last_order"), F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("units"), F.lit(0)).alias("units")))
+    # The totals are read twice, for the steps and for the result.
+    checkpoint_root(orders.sparkSession)
+    return score_fifths(bought.checkpoint(), {"last_order": "recency_score", "orders": "frequency_score", "units": "units_score"})
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of all buying customers by how recently, how often and how much they bought."""
+    use_utc(spark)
+    return rfm_scores(refined(spark, root, ORDERS), refined(spark, root, SALES))

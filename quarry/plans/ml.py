@@ -191,6 +191,12 @@ def _solve(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["group", "rows", "intercept", *[f"coef_{f}" for f in FEATURES], "rmse"])
 
 
+def solve(moments: DataFrame, group: str) -> DataFrame:
+    """Coefficients and in-sample RMSE of each row of ``moments``: its group (text), rows, and the means and covariances of its bars."""
+    schema = "group string, rows long, intercept double, " + ", ".join(f"coef_{f} double" for f in FEATURES) + ", rmse double"
+    return moments.mapInPandas(_solve, schema).withColumnRenamed("group", group)
+
+
 def fit_per_group(bars: DataFrame, group: str = "ticker", min_rows: int = 20) -> DataFrame:
     """Least squares of close on the features, with in-sample RMSE, for every group with at least ``min_rows`` bars.
 
@@ -202,8 +208,7 @@ def fit_per_group(bars: DataFrame, group: str = "ticker", min_rows: int = 20) ->
         F.array(*[F.avg(f) for f in FEATURES]).alias("mx"),
         F.array(*[F.covar_pop(*sorted((f, g))) for f in FEATURES for g in FEATURES]).alias("sxx"),
         F.array(*[F.covar_pop(f, LABEL) for f in FEATURES]).alias("sxy")).where(F.col("rows") >= min_rows)
-    schema = "group string, rows long, intercept double, " + ", ".join(f"coef_{f} double" for f in FEATURES) + ", rmse double"
-    return sums.mapInPandas(_solve, schema).withColumnRenamed("group", group)
+    return solve(sums, group)
 
 
 def ml_fit_per_ticker(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ jobs keep a table with insert and update audit stamps.
 A silver table is partitioned by a hash of its key, and a load rewrites only the
 partitions that its batch has keys of (``quarry.sources.keyed``). Rows of these partitions and
 of the batch are put together, and each key keeps its latest row: one shuffle, no join.
-Batches that were set aside in quarantine are left out of every load.
+Batches that were set aside in quarantine are left out of every load, and so is the personal data of erased customers.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from quarry.sources.tables import COUNTRIES, CUSTOMERS, LINEAGE, ORDERS, PRODUCT
 
 AUDIT = ("InsertedDatetime", "UpdatedDatetime")
 SECTOR_SHARES = ("Agriculture", "Industry", "Service")
+PERSONAL = ("Email", "Name", "Address", "City", "Phone")
 
 
 def latest_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
@@ -63,8 +64,19 @@ def silver_table(lake: Lake, entity: Entity) -> KeyedTable:
     return KeyedTable(lake, "silver", entity.name, entity.key)
 
 
+def without_erased(lake: Lake, customers: DataFrame) -> DataFrame:
+    """Customer rows of any layer, with nulls for the personal data of the customers on the lake's list of erased ones."""
+    if not lake.exists("privacy", "erased_customers"):
+        return customers
+    gone = lake.read_all("privacy", "erased_customers").select(CUSTOMERS.key).distinct().withColumn("_gone", F.lit(True))
+    return customers.join(gone, CUSTOMERS.key, "left").select(
+        *[F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c in PERSONAL else F.col(c) for c in customers.columns])
+
+
 def trusted(lake: Lake, bronze: DataFrame, entity: Entity) -> DataFrame:
-    """Bronze rows without the batches set aside in quarantine."""
+    """Bronze rows as loads take them: without batches set aside in quarantine and personal data of erased customers."""
+    if entity is CUSTOMERS:
+        bronze = without_erased(lake, bronze)
     if not lake.exists("quarantine", entity.name):
         return bronze
     aside = lake.read_all("quarantine", entity.name).select("_batch_id").distinct()

@@ -92,6 +92,28 @@ class KeyedTable:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({PART}={p})")   # the files stay
         self.spark.catalog.refreshTable(self.name)
 
+    def drop_replaced(self) -> list[str]:
+        """Delete files that later ones replaced, where this run wrote them; returns the folders that earlier runs left.
+
+        For data that must not outlive its replacement. Readers that still use the old files fail, and
+        whoever keeps the storage removes the folders that are returned.
+        """
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        top = path(self.lake.table_dir(self.layer, self.short_name))
+        fs = top.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        used = {tuple(f.split("/")[-3:-1]) for f in self.spark.table(self.name).inputFiles()}
+        own = {m.rsplit("/", 1)[1]: m for m in self.lake.made}
+        left = []
+        for found in fs.globStatus(path(top, f"v*/{PART}=*")):
+            version, part = found.getPath().getParent().getName(), found.getPath().getName()
+            if (version, part) in used:
+                continue
+            if version in own:
+                fs.delete(path(f"{own[version]}/{part}"), True)
+            else:
+                left.append(found.getPath().toString())
+        return left
+
     def publish_view(self) -> str:
         """Show the table as ``<layer>.<name>``, without its partition column; returns that name."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.layer} LOCATION '{self.lake.root}/_catalog/{self.layer}.db'")

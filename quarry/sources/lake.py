@@ -6,7 +6,7 @@ So an unfinished attempt is never read, blocks no later one and needs no
 clean-up, and a replayed micro-batch that finds its version in the log changes
 nothing. This rests on the log alone, not on marker files of the writer.
 
-Nothing is ever deleted: "overwrite" means publishing a new version whose rows
+No version is ever deleted here: "overwrite" means publishing a new version whose rows
 replace the old ones for readers, and the old folders stay readable (time
 travel) until an operator expires them. As a version has its own folder, an
 upsert can read version n while it writes version n + 1.
@@ -24,13 +24,15 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.made: set[str] = set()     # folders that this object has written to
 
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
     def new_dir(self, layer: str, table: str, version: int) -> str:
         """A folder that no other attempt uses, for writing ``version``."""
-        return f"{self.table_dir(layer, table)}/v{version}-{uuid.uuid4().hex[:12]}"
+        self.made.add(path := f"{self.table_dir(layer, table)}/v{version}-{uuid.uuid4().hex[:12]}")
+        return path
 
     def _published(self, layer: str, table: str) -> dict[int, str]:
         """Folder of each published version, from the log; its size grows with versions, not with data files."""
