@@ -14,6 +14,7 @@ written, in the order of their texts; null keys come first.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
@@ -23,6 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from quarry.llm.text import slices
 from quarry.session import new_run_dir
 
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 _ODD_SPACE = re.compile(r"\s\s")
 
 
@@ -44,33 +46,57 @@ class Encoder:
 
     A byte-level vocabulary splits a text before a space that a word follows, so a text
     without neighbouring white space can be encoded stretch by stretch. Other texts, and
-    those that may hold special tokens, are encoded whole.
+    those that may hold special tokens, are encoded whole. Each call looks up its different stretches only, and numpy
+    puts their ids in place. Stretches are forgotten once ``REMEMBERED`` others have come since their last use.
     """
 
     def __init__(self, spec: str):
+        # Spark keeps the cores busy with tasks; threads of the library would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=self.type).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _stretches(self, stretches: list[str]) -> list[bytes]:
+        """Ids of different stretches, each with the white space before it."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.before = {}, self.known
+        ids = list(map(self.known.get, stretches))
+        fresh = [s for s, i in zip(stretches, ids, strict=True) if i is None]
+        self.known.update((s, self.before[s]) for s in fresh if s in self.before)
+        new = [s for s in fresh if s not in self.known]
+        self.known.update(zip(new, self._ids([s if s[:1] == "\n" else " " + s for s in new]), strict=True))
+        return [self.known[s] if i is None else i for s, i in zip(stretches, ids, strict=True)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text: its ids as packed integers of ``self.type``."""
-        # Stretches keep the white space before them; a first one has none.
-        split = [None if "<|" in t or _ODD_SPACE.search(t) else (" " + t.replace("\n", " \n")).split(" ")[1:] for t in texts]
-        new = set().union(*[s[1:] for s in split if s]) - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set().union(*[s[1:] for s in split if s])
-        new_list = list(new)
-        self.known.update(zip(new_list, self._ids([s if s[:1] == "\n" else " " + s for s in new_list]), strict=True))
-        whole = iter(self._ids([t if s is None else s[0] for t, s in zip(texts, split, strict=True)]))
-        return [next(whole) if s is None else next(whole) + b"".join(map(self.known.__getitem__, s[1:])) for s in split]
+        plain = [not ("<|" in t or _ODD_SPACE.search(t)) for t in texts]
+        split = pc.split_pattern(pc.replace_substring(pa.array([t for t, p in zip(texts, plain, strict=True) if p], pa.large_string()),
+                                                      "\n", " \n"), " ")
+        ends = split.offsets.to_numpy()
+        coded = split.values.dictionary_encode()
+        # A text's first stretch has no white space before it, so it is encoded by itself.
+        first = pc.list_element(split, 0).to_pylist()
+        ids = self._stretches(coded.dictionary.to_pylist()) + self._ids(first)
+        which = coded.indices.to_numpy().astype(np.int64)
+        which[ends[:-1]] = len(coded.dictionary) + np.arange(len(first))
+        pool = np.frombuffer(b"".join(ids), dtype=self.type)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // pool.itemsize
+        starts, width = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        stops = np.concatenate([[0], np.cumsum(width)])
+        joined = pool[np.repeat(starts - stops[:-1], width) + np.arange(stops[-1])]
+        cuts = stops[ends]
+        stretched = (joined[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+        whole = iter(self._ids([t for t, p in zip(texts, plain, strict=True) if not p]))
+        return [next(stretched if p else whole) for p in plain]
 
 
 @lru_cache(maxsize=1)
@@ -112,7 +138,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                                                     for a in (tokens, mask)], schema=schema))
 
             texts = [t or "" for t in batch["text"]]
-            for a, b in slices([len(t) for t in texts], 1_000_000):
+            for a, b in slices([len(t) for t in texts], 4_000_000):
                 ids = [x + end for x in encoder.encode(texts[a:b])]
                 sizes = np.array([len(x) for x in ids]) // len(end)
                 yield pd.DataFrame({"key": batch["key"].iloc[a:b].array, "file": name, "part": batch["part"].iloc[a:b].array,

@@ -5,6 +5,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +153,15 @@ def test_bpe_equals_the_library(docs, rows):
     assert [x[0] for x in model.round_trip(odd)] == [" ".join(map(str, library.encode(t, add_special_tokens=False).ids)) for t in odd]
 
 
+def test_stretches_give_the_ids_of_whole_texts(monkeypatch):
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    texts = ["", "a", " a", "\na b", "a ", "a  b", "x\n\ny", "<|endoftext|> a", "\n", " ", "a\n", "é ü\nß", "a\tb c", "it's, it's. its", "a b a b"]
+    monkeypatch.setattr(token_files, "REMEMBERED", 3)       # forgets between the calls
+    for some in (texts, texts[::-1], texts[:3], texts[9:], []):
+        assert encoder.encode(some) == [np.array(e.ids, encoder.type).tobytes() for e in encoder.tokenizer.encode_batch(some, add_special_tokens=False)]
+
+
 def test_token_files(spark, docs, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
