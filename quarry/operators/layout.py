@@ -44,8 +44,9 @@ def compacted(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> tuple[Dat
     bins = file_groups(df, target_bytes)
     stay = (df.select(F.col("_metadata.file_path").alias("file")).distinct().join(bins, "file", "left_anti").collect())
     count = (bins.agg(F.max("bin")).first()[0] or 0) + 1
-    small = df.withColumn("file", F.col("_metadata.file_path")).join(bins.select("file", "bin"), "file")
-    return small.repartition(count, "bin").select(*df.columns), [r["file"] for r in stay]
+    # The list of files goes to the rows. Each bin is a partition by its number: by a hash, several bins could meet in one.
+    small = df.withColumn("file", F.col("_metadata.file_path")).join(F.broadcast(bins.select("file", "bin")), "file")
+    return small.repartitionById(count, F.col("bin").cast("int")).select(*df.columns), [r["file"] for r in stay]
 
 
 def with_buckets(df: DataFrame, cols: Sequence[str], buckets: int) -> DataFrame:

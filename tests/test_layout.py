@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from quarry.operators.layout import bytes_per_row, clustered, compacted, evenly_sized, table_size, with_buckets, z_value
+from quarry.operators.layout import bytes_per_row, clustered, compacted, evenly_sized, file_groups, table_size, with_buckets, z_value
 from quarry.sources.lake import Lake
 
 
@@ -100,3 +100,12 @@ def test_far_off_values_and_nulls_keep_the_buckets_filled(spark):
     counts = {r["_b_id"]: r["count"] for r in with_buckets(df, ["id"], 7).groupBy("_b_id").count().collect()}
     assert len(counts) == 8 and counts[7.0] == 1 and max(counts.values()) < 200
     assert multiset(clustered(df.where("id IS NULL"), ["id"], 2)) == [(None,)]
+
+
+def test_each_compacted_file_is_a_partition_of_its_own(spark, scratch):
+    spark.range(4_000).repartition(40).write.parquet(f"{scratch}/small")
+    small = spark.read.parquet(f"{scratch}/small")
+    target = table_size(small)[1] // 8
+    bins = file_groups(small, target).select("bin").distinct().count()
+    rows, _ = compacted(small, target)
+    assert bins >= 8 and rows.select(F.spark_partition_id()).distinct().count() == bins
