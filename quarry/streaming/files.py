@@ -79,10 +79,10 @@ def ingest_landed_files(spark: SparkSession, pattern: str, lake: Lake, checkpoin
 
 
 def ingest_csv(spark: SparkSession, pattern: str, schema: str, table_dir: str, checkpoint: str,
-               sep: str = ";", max_files_per_trigger: int | None = None, line_breaks: bool = False) -> DataFrame:
+               sep: str = ";", max_files_per_trigger: int | None = None, line_breaks: bool = True) -> DataFrame:
     """Load delimited exports with a header and a declared schema, only files not loaded before.
 
-    ``line_breaks`` is for files whose quoted values hold line breaks: one task reads each of them. Other files are split.
+    Quoted values may hold line breaks, so one task reads each file. Without ``line_breaks``, large files are split among tasks.
     """
     reader = (spark.readStream.schema(schema).options(**CSV_FORMAT).option("header", True).option("sep", sep)
               .option("multiLine", line_breaks))
