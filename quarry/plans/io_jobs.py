@@ -32,7 +32,7 @@ def export_product_feed_csv(spark: SparkSession, root: str, lake: Lake | None =
     lake = lake or Lake(spark, new_run_dir(spark, "export-feed"))
     feed = read_table(spark, root, "product_feed")
     path = lake.publish_with(lambda p: files.write_csv(feed, p, single_file=True), "exports", "product_feed_csv")
-    return files.read_csv(spark, path, schema=FEED_SCHEMA, line_breaks=True)
+    return files.read_written_csv(spark, path, FEED_SCHEMA)
 
 
 def export_customers_json_gzip(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:

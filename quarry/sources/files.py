@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False, header: bool = True) -> None:
@@ -19,11 +19,11 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fals
     Quotes are doubled inside quoted values (RFC 4180), so separators, quotes
     and line breaks inside values survive a round trip through ``read_csv``.
 
-    ``single_file`` shuffles all rows to one writer task: the scan stays
-    parallel, but the output is one file, so use it only for exports that a
-    consumer needs as one file.
+    ``single_file`` is for exports that a consumer needs as one file: one task
+    reads and writes all rows. It takes them from where they are stored, in
+    their compact form, so store the rows of a costly computation first.
     """
-    out = df.repartition(1) if single_file else df
+    out = df.coalesce(1) if single_file else df
     (out.write.mode("errorifexists").option("header", header).option("sep", sep)
      .options(**CSV_FORMAT).option("emptyValue", "")
      .option("dateFormat", "yyyy-MM-dd").csv(path))
@@ -48,6 +48,30 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str
     return r.csv(path)
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
+    """Read what ``write_csv`` wrote, with its header and a declared schema; many tasks share a large file, line breaks in values or not.
+
+    Quotes come in pairs in such files, so a line goes on with a value where an odd number of quotes stands before it. Lines with an
+    odd number of quotes are counted: within each split by a window, and for the splits before from one row per split.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+                     F.monotonically_increasing_id().alias("id"), "value")
+             .withColumn("odd", F.length(F.regexp_replace("value", '[^"]+', "")) % 2))
+    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("n"))
+    earlier = splits.select("file", "split", (F.sum("n").over(Window.partitionBy("file").orderBy("split")) - F.col("n")).alias("earlier"))
+    in_split = Window.partitionBy("file", "split").orderBy("id")
+    lines = (lines.join(earlier, ["file", "split"])
+             .withColumns({"before": F.col("earlier") + F.sum("odd").over(in_split) - F.col("odd"), "nth": F.row_number().over(in_split)})
+             .where("split > 0 OR nth > 1"))    # without the header
+    whole = (F.col("before") % 2 == 0) & (F.col("odd") == 0)
+    # The line that opens a value has an even number before it, the lines up to its end have one more.
+    pieces = lines.where(~whole).groupBy("file", F.expr("before + 1 - before % 2")).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("split", "id", "value"))), lambda x: x["value"]), "\n").alias("value"))
+    records = lines.where(whole & (F.col("value") != "")).select("value").union(pieces.select("value"))
+    return records.select(F.from_csv("value", schema, {**CSV_FORMAT, "sep": sep, "multiLine": "true"}).alias("r")).select("r.*")
+
+
 def write_json(df: DataFrame, path: str, compression: str | None = None, append: bool = False) -> None:
     """Write JSON lines (optionally compressed); ``append`` adds files beside earlier ones."""
     w = df.write.mode("append" if append else "errorifexists")

@@ -120,3 +120,22 @@ def test_concatenated_and_array_json(spark, scratch):
     land(scratch, "arr/one.json", ["[", objs[0] + ",", objs[1] + ",", objs[2], "]"], 1_700_000_000)
     got = json_shapes.read_array_files(spark, f"{scratch}/arr/*.json", "a:bigint,s:string").orderBy("ordinal").collect()
     assert [(r["ordinal"], r["a"], r["s"]) for r in got] == [(1, 1, "}{"), (2, 2, 'x"y'), (3, 3, None)]
+
+
+def test_many_tasks_read_one_export_with_line_breaks_in_values(spark, scratch):
+    # Texts made up for this test: breaks, quotes and separators at the ends and in the middle of values.
+    texts = ["plain", "two\nlines", '\n"quoted"\n\n,', 'a "b", c', "\r\nboth\r\n", '"', "\n", "long\n" * 200, " spaces ", "é|>", None]
+    df = spark.createDataFrame([(i, texts[i % 11], texts[i // 11 % 11], i / 4) for i in range(600)], "id long, a string, b string, c double")
+    files.write_csv(df, f"{scratch}/csv", single_file=True)
+    assert len(spark.read.text(f"{scratch}/csv").inputFiles()) == 1
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        spark.sparkContext.setJobGroup(scratch, "read")
+        back = files.read_written_csv(spark, f"{scratch}/csv", "id long, a string, b string, c double").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(back) == df.sort("id").collect()
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(scratch) for s in status.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) > 10
