@@ -127,8 +127,9 @@ def mine(vectors: DataFrame, anchor: Callable[[Column], Column], key: str = "vec
     def meet(some: DataFrame, pick: Callable, columns: list[str]) -> DataFrame:
         """What ``pick`` finds for every block of ``some`` anchors in every block of rows."""
         schema = pa.schema([(c, pa.int64()) for c in columns])
+        # No value is null. Yet dropna() needs every column: where a later step needs fewer, Spark also leaves out columns that ``pick`` reads.
         return (some.withColumns({"i": hashed(anchor_blocks, 2), "j": each(row_blocks)}).groupBy("i", "j").cogroup(dealt)
-                .applyInArrow(lambda a, r: _scored(a, r, pick, schema), ", ".join(f"{c} bigint" for c in columns)))
+                .applyInArrow(lambda a, r: _scored(a, r, pick, schema), ", ".join(f"{c} bigint" for c in columns)).dropna())
 
     def pick_positives(part: pa.Table, keys: np.ndarray, same: np.ndarray, scores: np.ndarray) -> tuple:
         own = part["key"].to_numpy()

@@ -46,6 +46,14 @@ def test_hard_negatives(spark):
     assert len(want) > 100 and len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_hard_negatives_when_few_columns_are_wanted(spark):
+    table = spark.createDataFrame([(*r, "x", 1) for r in vectors()], VECTORS)
+    got = hard_negatives.mine(table, anchor=lambda key: key % 10 == 0)
+    want = mined(vectors(), lambda i: i % 10 == 0)
+    assert got.count() == len(want)
+    assert {r[0] for r in got.select("negative_id").collect()} == {w[3] for w in want}
+
+
 def test_hard_negatives_of_nothing(spark):
     assert hard_negatives.mine(spark.createDataFrame([], VECTORS), anchor=lambda key: key % 10 == 0).count() == 0
 
