@@ -52,12 +52,15 @@ def read_written_csv(spark: SparkSession, path: str, schema: str, sep: str = ","
     """Read what ``write_csv`` wrote, with its header and a declared schema; many tasks share a large file, line breaks in values or not.
 
     Quotes come in pairs in such files, so a line goes on with a value where an odd number of quotes stands before it. Lines with an
-    odd number of quotes are counted: within each split by a window, and for the splits before from one row per split.
+    odd number of quotes are counted: within each split by a window, and for the splits before from one row per split. Without
+    such lines, each line is a record, and the plain reader takes the file in splits.
     """
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
                      F.monotonically_increasing_id().alias("id"), "value")
              .withColumn("odd", F.length(F.regexp_replace("value", '[^"]+', "")) % 2))
+    if lines.where((F.col("odd") == 1) | F.col("value").contains("\r")).isEmpty():
+        return read_csv(spark, path, schema, sep)
     splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("n"))
     earlier = splits.select("file", "split", (F.sum("n").over(Window.partitionBy("file").orderBy("split")) - F.col("n")).alias("earlier"))
     in_split = Window.partitionBy("file", "split").orderBy("id")
