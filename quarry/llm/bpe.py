@@ -6,17 +6,18 @@ last symbol of a word carrying ``</w>``. Encoding and decoding give what the
 tokenizer file's own library gives.
 
 New words are encoded together: the symbols of all of them lie in one flat
-array; each round looks up every neighbouring pair by binary search in the
-sorted pair keys, finds the lowest rank of each word, and merges those pairs at once.
-Frequent words are remembered up to a fixed number.
+array; each round finds the lowest rank of each word, merges those pairs at once, and
+looks up the pairs that this made by binary search in the sorted pair keys.
+Recently used words, and stretches between white space, are remembered up to a fixed number.
 """
 
 from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Unicode white space without the four ASCII separators that str.split() would also cut at.
 SPACE = regex.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = regex.compile("[\x1c-\x1f]")
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 
 
 def byte_symbols() -> list[str]:
@@ -41,6 +42,23 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in visible else next(spare)) for b in range(256)]
 
 
+class Recent:
+    """What was found for recently used strings; forgotten once ``REMEMBERED`` others have come since their last use."""
+
+    def __init__(self):
+        self.known: dict[str, tuple[str, str, int]] = {}
+        self.before: dict[str, tuple[str, str, int]] = {}
+
+    def new(self, strings: Iterable[str]) -> list[str]:
+        """Those of ``strings`` that ``known`` must still get, each once; it holds all others until the next call."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.before = {}, self.known
+        fresh = set(filterfalse(self.known.__contains__, strings))
+        again = fresh & self.before.keys()
+        self.known.update((s, self.before[s]) for s in again)
+        return list(fresh - again)
+
+
 class WordBPE:
     """Encoder and decoder for one tokenizer file."""
 
@@ -51,6 +69,7 @@ class WordBPE:
         self.size = max(vocab.values()) + 1
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.tokens = {i: t for t, i in (vocab | self.special).items()}
+        self.decimals = {i: str(i) for i in self.tokens}
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         keys = np.array([vocab[a] * self.size + vocab[b] for a, b in merges], dtype=np.int64)
         order = np.argsort(keys, kind="stable")
@@ -60,40 +79,49 @@ class WordBPE:
         self.inner = np.array([vocab[s] for s in symbols], dtype=np.int64)
         self.last = np.array([vocab[s + END] for s in symbols], dtype=np.int64)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, tuple[str, str, int]] = {}
+        self.units, self.words = Recent(), Recent()
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each pair; the number of merges where there is none."""
+        pair = left * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+        return np.where(self.keys[at] == pair, self.ranks[at], len(self.merged))
 
-    def encode_words(self, words: Sequence[bytes]) -> list[np.ndarray]:
-        """Token ids of each word, all words merged side by side."""
+    def encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in order, merged side by side, and where each word's end."""
         sizes = np.array([len(w) for w in words], dtype=np.int64)
         raw = np.frombuffer(b"".join(words), dtype=np.uint8)
         ids, word = self.inner[raw], np.repeat(np.arange(len(words)), sizes)
         ends = np.cumsum(sizes) - 1
         ids[ends] = self.last[raw[ends]]
         done_ids, done_word, none = [], [], len(self.merged)
+        # The rank at each place is that of the pair which starts there; no pair reaches into the next word.
+        rank = np.append(self._ranks(ids[:-1], ids[1:]), none)
+        rank[ends] = none
         while len(ids):
-            pair = ids[:-1] * self.size + ids[1:]
-            at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
-            rank = np.where((self.keys[at] == pair) & (word[1:] == word[:-1]), self.ranks[at], none)
-            rank = np.append(rank, none)
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             best = np.minimum.reduceat(rank, starts)
             lengths = np.diff(np.append(starts, len(ids)))
             active = np.repeat(best < none, lengths)
             done_ids.append(ids[~active])
             done_word.append(word[~active])
-            chosen = (rank == np.repeat(best, lengths)) & active
             # Of overlapping pairs (a a a) take every second one, from the left.
-            places = np.flatnonzero(chosen)
+            places = np.flatnonzero((rank == np.repeat(best, lengths)) & active)
             run = np.flatnonzero(np.append(True, np.diff(places) != 1)) if len(places) else places
             offset = np.arange(len(places)) - np.repeat(run, np.diff(np.append(run, len(places)))) if len(places) else places
             places = places[offset % 2 == 0]
             ids[places] = self.merged[rank[places]]
             active[places + 1] = False
-            ids, word = ids[active], word[active]
+            # Only pairs with a merged symbol have another rank now.
+            merged = np.zeros(len(ids), dtype=bool)
+            merged[places] = True
+            ids, word, rank, merged = ids[active], word[active], rank[active], merged[active]
+            renewed = np.flatnonzero(merged | np.append(merged[1:], False))
+            following = np.minimum(renewed + 1, len(ids) - 1)
+            rank[renewed] = np.where((following > renewed) & (word[following] == word[renewed]), self._ranks(ids[renewed], ids[following]), none)
         ids, word = np.concatenate(done_ids or [ids]), np.concatenate(done_word or [word])
         # A finished word's symbols were put aside together and in order.
-        order = np.argsort(word, kind="stable")
-        return np.split(ids[order], np.cumsum(np.bincount(word, minlength=len(words)))[:-1])
+        return ids[np.argsort(word, kind="stable")], np.cumsum(np.bincount(word, minlength=len(words)))
 
     def decode(self, ids: Sequence[int]) -> str:
         """The tokens of ``ids``, special ones included, joined by spaces."""
@@ -112,27 +140,40 @@ class WordBPE:
                 out += part.split()
         return out
 
-    def _learn(self, units: set[str]) -> None:
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode and decode words that aren't remembered yet."""
+        if not words:
+            return
+        ids, ends = self.encode_words([w.encode() for w in words])
+        ids, start = ids.tolist(), 0
+        decimals, tokens = [self.decimals[i] for i in ids], [self.tokens[i] for i in ids]
+        for w, end in zip(words, ends.tolist(), strict=True):
+            self.words.known[w] = (" ".join(decimals[start:end]), " ".join(tokens[start:end]), end - start)
+            start = end
+
+    def _learn(self, units: list[str]) -> None:
         """Encode and decode units that aren't remembered yet."""
-        pieces = {u: [p.encode() for p in PIECES.findall(unicodedata.normalize("NFC", u).replace("Σ", "σ").lower())]
-                  for u in units if u not in self.special}
-        words = list({p for ps in pieces.values() for p in ps})
-        ids = dict(zip(words, map(np.ndarray.tolist, self.encode_words(words)), strict=True)) if words else {}
-        for u in units:
-            own = [i for p in pieces[u] for i in ids[p]] if u in pieces else [self.special[u]]
-            self.known[u] = (" ".join(map(str, own)), self.decode(own), len(own))
+        plain = [u for u in units if u not in self.special]
+        # Units hold no line feed, and no character composes with one, so all are normalized in one text.
+        lower = unicodedata.normalize("NFC", "\n".join(plain)).replace("Σ", "σ").lower().split("\n") if plain else []
+        pieces = [[t] if t.isascii() and t.isalpha() else PIECES.findall(t) for t in lower]
+        self._learn_words(self.words.new(chain.from_iterable(pieces)))
+        known = self.words.known
+        for u, ps in zip(plain, pieces, strict=True):
+            self.units.known[u] = known[ps[0]] if len(ps) == 1 else _joined([known[p] for p in ps])
+        for u in set(units) & self.special.keys():
+            self.units.known[u] = (self.decimals[self.special[u]], self.decode([self.special[u]]), 1)
 
     def round_trip(self, texts: Sequence[str]) -> Iterator[tuple[str, str, int]]:
         """Per text: its ids as text joined by spaces, the decoded text, and the number of ids."""
         split = [self._units(t) for t in texts]
-        new = set().union(*split) - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set().union(*split)
-        self._learn(new)
+        self._learn(self.units.new(chain.from_iterable(split)))
         for units in split:
-            found = [x for x in map(self.known.__getitem__, units) if x[2]]
-            yield " ".join([x[0] for x in found]), " ".join([x[1] for x in found]), sum([x[2] for x in found])
+            yield _joined([x for x in map(self.units.known.__getitem__, units) if x[2]])
+
+
+def _joined(found: list[tuple[str, str, int]]) -> tuple[str, str, int]:
+    return " ".join([x[0] for x in found]), " ".join([x[1] for x in found]), sum([x[2] for x in found])
 
 
 @lru_cache(maxsize=1)

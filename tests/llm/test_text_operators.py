@@ -153,6 +153,23 @@ def test_bpe_equals_the_library(docs, rows):
     assert [x[0] for x in model.round_trip(odd)] == [" ".join(map(str, library.encode(t, add_special_tokens=False).ids)) for t in odd]
 
 
+def test_bpe_encodes_each_word_once_and_may_forget_it(monkeypatch):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoded = Tokenizer.from_file(path), []
+    with open(path, encoding="utf-8") as f:
+        model = bpe.WordBPE(f.read())
+    encode = model.encode_words
+    monkeypatch.setattr(model, "encode_words", lambda words: encoded.extend(words) or encode(words))
+    calls = [["Thatanour, (thatanour)"], ["thatanour! ueíque."], ["«Ueíque» <|endoftext|>thatanour"], ["", " \x1c "], ["aaaa aaa's ÉÉ\u0301"]]
+    for texts in [*calls, *calls]:
+        assert [x[0] for x in model.round_trip(texts)] == [" ".join(map(str, library.encode(t, add_special_tokens=False).ids)) for t in texts]
+    assert len(encoded) == len(set(encoded)) and b"thatanour" in encoded
+    monkeypatch.setattr(bpe, "REMEMBERED", 2)               # forgets between the calls
+    for texts in [*calls, *calls[::-1]]:
+        assert [x[0] for x in model.round_trip(texts)] == [" ".join(map(str, library.encode(t, add_special_tokens=False).ids)) for t in texts]
+
+
 def test_stretches_give_the_ids_of_whole_texts(monkeypatch):
     with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as f:
         encoder = token_files.Encoder(f.read())
