@@ -96,22 +96,26 @@ def upserted(current: DataFrame, batch: DataFrame, entity: Entity, now: dt.datet
     Where lineage and payload are equal the current row stays, so a replayed or older batch changes
     nothing. Updated rows keep their insert stamp and take the run's update stamp.
     """
-    both = (current.withColumn("_held", F.lit(True)).unionByName(stamped(batch, entity, now).withColumn("_held", F.lit(False))))
-    row = F.struct(*LINEAGE, *entity.payload, "_held", *AUDIT)
-    inserted = F.max(F.when(F.col("_held"), F.col(AUDIT[0])))
-    latest = both.groupBy(entity.key).agg(F.max(row).alias("_r"), inserted.alias("_inserted"))
+    held = current.select(entity.key, F.struct(*LINEAGE, *entity.payload, F.lit(True).alias("_held"), *AUDIT).alias("_old"))
+    sent = batch.where(F.col(entity.key).isNotNull()).select(entity.key, F.struct(*LINEAGE, *entity.payload).alias("_new"))
+    # One grouping finds the batch's latest row and puts it beside the current one.
+    both = held.unionByName(sent, allowMissingColumns=True).groupBy(entity.key).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    both = typed(both.select(entity.key, "_old", F.col("_new").isNotNull().alias("_sent"), "_new.*"), entity)
+    stamp = audit_stamp(now)
+    new = F.struct(*LINEAGE, *entity.payload, F.lit(False).alias("_held"), stamp.alias(AUDIT[0]), stamp.alias(AUDIT[1]))
+    latest = both.select(entity.key, "_old", F.greatest("_old", F.when(F.col("_sent"), new)).alias("_r"))
     return latest.select(entity.key, *[F.col("_r")[c].alias(c) for c in (*entity.payload, *LINEAGE)],
-                         F.coalesce("_inserted", F.col("_r")[AUDIT[0]]).alias(AUDIT[0]), F.col("_r")[AUDIT[1]].alias(AUDIT[1]))
+                         F.coalesce(F.col("_old")[AUDIT[0]], F.col("_r")[AUDIT[0]]).alias(AUDIT[0]), F.col("_r")[AUDIT[1]].alias(AUDIT[1]))
 
 
 def load_batch(lake: Lake, batch: DataFrame, entity: Entity, now: dt.datetime, parts: int | None = None) -> None:
     """Create the silver table from ``batch`` on first load, else upsert it into the partitions that it has keys of."""
     table, batch = silver_table(lake, entity), trusted(lake, batch, entity)
     if not table.exists():
-        table.create(stamped(batch, entity, now), parts)
+        table.create(stamped(batch, entity, now), parts, dealt=True)
         return
     touched = table.parts_of(batch)
-    table.replace(touched, upserted(table.read(touched), batch, entity, now))
+    table.replace(touched, upserted(table.read(touched), batch, entity, now), dealt=True)
 
 
 def silver_job(spark: SparkSession, root: str, entity: Entity, lake: Lake | None = None,

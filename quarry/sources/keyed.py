@@ -31,51 +31,66 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def _property(self, name: str) -> int:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{name}')").collect()
-        return int(rows[0]["value"])
+    def _properties(self) -> dict[str, str]:
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
 
     def version(self) -> int | None:
         """How many changes the table has seen, from 0; None before the first load."""
-        return self._property("version") if self.exists() else None
+        return int(self._properties()["version"]) if self.exists() else None
 
     def with_part(self, rows: DataFrame, parts: int | None = None) -> DataFrame:
-        """``rows`` with the partition of their key."""
-        return rows.withColumn(PART, F.pmod(F.xxhash64(self.key), F.lit(parts or self._property("parts"))).cast("int"))
+        """``rows`` with the partition of their key; ``parts`` is given for a new table."""
+        known = {"parts": parts, "hash": "hash"} if parts else self._properties()
+        # Tables made before the hash was noted use xxhash64.
+        number = F.hash(self.key) if known.get("hash") == "hash" else F.xxhash64(self.key)
+        return rows.withColumn(PART, F.pmod(number, F.lit(int(known["parts"]))).cast("int"))
 
-    def parts_of(self, keys: DataFrame) -> list[int]:
-        """The partitions that hold the keys in ``keys``; at most the table's number of partitions."""
-        return [r[0] for r in self.with_part(keys.select(self.key).where(F.col(self.key).isNotNull())).select(PART).distinct().collect()]
+    def parts(self) -> int:
+        return int(self._properties()["parts"])
+
+    def parts_of(self, keys: DataFrame, with_null: bool = False) -> list[int]:
+        """The partitions that hold the keys in ``keys``, null only if asked for; at most the table's number of partitions."""
+        keys = keys.select(self.key) if with_null else keys.select(self.key).where(F.col(self.key).isNotNull())
+        return [r[0] for r in self.with_part(keys).select(PART).distinct().collect()]
 
     def read(self, parts: list[int] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions; the scan opens no others."""
         rows = self.spark.table(self.name)
         return (rows if parts is None else rows.where(F.col(PART).isin(parts))).drop(PART)
 
-    def create(self, rows: DataFrame, parts: int | None = None) -> None:
-        """Write the first rows, by default into as many partitions as a shuffle has."""
-        parts = parts or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+    def create(self, rows: DataFrame, parts: int | None = None, dealt: bool = False) -> None:
+        """Write the first rows, by default into as many partitions as a shuffle has; ``dealt`` as in ``replace``."""
+        parts = parts or self._shuffled()
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{self.lake.root}/_catalog/{self.schema}.db'")
-        folder, written = self._write(self.with_part(rows, parts), 0)
+        folder, written = self._write(self.with_part(rows, parts), 0, dealt and parts == self._shuffled())
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
         self.spark.sql(f"CREATE TABLE {self.name} ({columns}, {PART} int) USING parquet PARTITIONED BY ({PART}) "
-                       f"LOCATION '{self.lake.table_dir(self.layer, self.short_name)}' TBLPROPERTIES ('parts'='{parts}', 'version'='0')")
+                       f"LOCATION '{self.lake.table_dir(self.layer, self.short_name)}' TBLPROPERTIES ('parts'='{parts}', 'hash'='hash', 'version'='0')")
         self._move(folder, written, [])
 
-    def replace(self, parts: list[int], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions ``parts``; the others stay as they are."""
+    def replace(self, parts: list[int], rows: DataFrame, dealt: bool = False) -> None:
+        """Make ``rows`` the whole content of the partitions ``parts``; the others stay as they are.
+
+        ``dealt`` says that ``rows`` were just grouped or repartitioned by the key. Spark does that by the hash which
+        also numbers the partitions, so each lies in one task already and is written without another shuffle.
+        """
         if not parts:
             return
-        version = self.version() + 1
-        folder, written = self._write(self.with_part(rows.select(*self.read().columns)), version)
+        known = self._properties()
+        version = int(known["version"]) + 1
+        dealt = dealt and known.get("hash") == "hash" and int(known["parts"]) == self._shuffled()
+        folder, written = self._write(self.with_part(rows.select(*self.read().columns)), version, dealt)
         self._move(folder, written, sorted(set(parts) - set(written)))
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('version'='{version}')")
 
-    def _write(self, rows: DataFrame, version: int) -> tuple[str, list[int]]:
+    def _shuffled(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _write(self, rows: DataFrame, version: int, dealt: bool) -> tuple[str, list[int]]:
         """Write rows below a new folder, one folder for each partition; returns it and the partitions that have rows."""
         folder = self.lake.new_dir(self.layer, self.short_name, version)
         # Adaptive execution splits partitions that have outgrown a task and joins small ones.
-        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        (rows if dealt else rows.hint("rebalance", PART)).write.partitionBy(PART).option("compression", "zstd").parquet(folder)
         # The listing of the new files names their partitions; with the schema given, there may be none.
         files = self.spark.read.schema(rows.schema).parquet(folder).inputFiles()
         return folder, sorted({int(re.search(f"/{PART}=([0-9]+)/", f)[1]) for f in files})

@@ -75,6 +75,41 @@ def test_wide_sales_are_the_same_in_one_load_and_in_three(spark, odd, scratch):
     assert rows(sales_fact.fact_table(lake).read()) == rows(sales_fact.sales_fact(spark, odd, first_batches_through=100))
 
 
+def test_wide_sales_follow_moved_sales_and_renamed_products(spark, odd, scratch):
+    lake, now, when = Lake(spark, scratch), run_instant(), dt.datetime(2024, 1, 1)
+
+    def load(number, **sent):
+        def batch(entity):
+            rows = [dict(zip(entity.columns, r, strict=False)) | {"_batch_id": number, "_ingested_at": when, "_source_file": "f"} for r in sent.get(entity.name, [])]
+            return spark.createDataFrame(rows, read_bronze(spark, odd, entity).schema)
+        sales_fact.load(lake, batch, now)
+        return rows(sales_fact.fact_table(lake).read().select("SaleId", "OrderId", "CustomerId", "ProductName"))
+
+    # Rows made up for this test.
+    assert load(1, sales=[(1, 10, 5, 1), (2, None, 5, 1), (3, 12, 6, 1)], orders=[(10, 7, None), (11, 8, None)], products=[(5, "cup", None, None)]) == [
+        (1, 10, 7, "cup"), (2, None, None, "cup"), (3, 12, None, None)]
+    moved = [(1, 11, 8, "cup"), (2, 10, 7, "cup"), (3, 12, None, None)]
+    assert load(2, sales=[(1, 11, 5, 1), (2, 10, 5, 1)]) == moved
+    assert load(2, sales=[(1, 11, 5, 1), (2, 10, 5, 1)]) == moved
+    assert load(3, products=[(5, "mug", None, None), (6, "jug", None, None)]) == [(1, 11, 8, "mug"), (2, 10, 7, "mug"), (3, 12, None, "jug")]
+    assert load(4, sales=[(3, None, 6, 1)], orders=[(11, 9, None)]) == [(1, 11, 9, "mug"), (2, 10, 7, "mug"), (3, None, None, "jug")]
+
+
+def test_loads_leave_rows_as_their_table_keeps_them(spark, odd, scratch):
+    lake, now = Lake(spark, scratch), run_instant()
+    sales_fact.load(lake, lambda e: read_bronze(spark, odd, e), now)
+    silver_sales, wide = silver.silver_table(lake, SALES), sales_fact.fact_table(lake)
+    merged = silver.upserted(silver_sales.read(), read_bronze(spark, odd, SALES), SALES, now)
+    looked_up = sales_fact.widen(silver_sales.read(), lambda e: silver.silver_table(lake, e).read())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for table, found in ((silver_sales, merged), (wide, looked_up)):
+            tasks = table.with_part(found).select("_part", F.spark_partition_id().alias("task")).distinct().collect()
+            assert len(tasks) == len({r["_part"] for r in tasks}) > 1      # one task holds all of a partition, so writing needs no shuffle
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_forecast_beats_the_last_close(spark, data_root):
     found = forecast.next_close_forecast(spark, f"{data_root}/sf0.1")
     error = found.agg(*[F.sqrt(F.avg(F.pow(F.col(c) - F.col("next_close"), 2))) for c in ("prediction", "close")]).first()
