@@ -47,6 +47,12 @@ def _functions() -> tuple[np.ndarray, np.ndarray]:
             rng.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for the short runs of one text, sorting is several times faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; A-Z count as a-z."""
     words, counts = hash_words([(t or "").encode().lower() for t in texts])
@@ -54,19 +60,28 @@ def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     out = []
     for end, n in zip(ends, counts, strict=True):
         if n >= size:
-            out.append(np.unique(runs[end - n:end - size + 1]))
+            out.append(distinct(runs[end - n:end - size + 1]))
         else:
             out.append(mix(hash_runs(words[end - n:end], int(n)) + np.uint64(n)) if n else np.empty(0, np.uint64))
     return out
 
 
-def signature(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The smallest value of each hash function over a set, 32 bits each."""
-    a, b = functions
-    low = np.full(len(a), np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(shingles), 2048):
-        low = np.minimum(low, (shingles[i:i + 2048, None] * a + b).min(axis=0))
-    return (low >> np.uint64(32)).astype(np.uint32)
+def signatures(sets: list[np.ndarray], functions: tuple[np.ndarray, np.ndarray]) -> list[bytes | None]:
+    """The smallest value of each hash function over each set, 32 bits each; none for an empty set.
+
+    Each function goes over the shingles of all sets in one pass, so the values of one function are all that is held.
+    """
+    full = [s for s in sets if len(s)]
+    low = np.empty((len(full), BANDS * ROWS), np.uint32)
+    if full:
+        shingles, sizes = np.concatenate(full), np.array([len(s) for s in full])
+        starts, values = np.cumsum(sizes) - sizes, np.empty_like(shingles)
+        for k, (a, b) in enumerate(zip(*functions, strict=True)):
+            np.multiply(shingles, a, out=values)
+            np.add(values, b, out=values)
+            low[:, k] = np.minimum.reduceat(values, starts) >> np.uint64(32)
+    found = iter(low)
+    return [next(found).tobytes() if len(s) else None for s in sets]
 
 
 def least_matches(threshold: float, miss: float) -> list[tuple[int, int]]:
@@ -237,7 +252,7 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80, miss: float = 1e-6,
                 sets = shingle_sets(list(batch["text"].iloc[a:b]), size)
                 yield pd.DataFrame({"key": batch["key"].iloc[a:b].array, "n_shingles": [len(s) for s in sets],
                                     "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                                    "signature": [signature(s, functions).tobytes() if len(s) else None for s in sets]})
+                                    "signature": signatures(sets, functions)})
 
     def bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -251,11 +266,11 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80, miss: float = 1e-6,
         functions = _functions()
         for batch in batches:
             for a, b in slices([len(t or "") for t in batch["text"]], 1_000_000):
-                sets = [s.tobytes() for s in shingle_sets(list(batch["text"].iloc[a:b]), size)]
-                yield pd.DataFrame({"rep": batch["rep"].iloc[a:b], "shingles": sets,
-                                    "short": [np.sort((np.frombuffer(s, np.uint64) >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets],
-                                    "signature": [signature(np.frombuffer(s, np.uint64), functions).tobytes() for s in sets],
-                                    "digest": [hashlib.blake2b(s, digest_size=16).digest() for s in sets]})
+                sets = shingle_sets(list(batch["text"].iloc[a:b]), size)
+                yield pd.DataFrame({"rep": batch["rep"].iloc[a:b], "shingles": [s.tobytes() for s in sets],
+                                    "short": [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets],
+                                    "signature": signatures(sets, functions),
+                                    "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]})
 
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     # Keys travel as text: pandas turns integers into floats where one is null.

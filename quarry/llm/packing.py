@@ -65,24 +65,32 @@ class Packer:
 
 
 def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4, rows_per_task: int = 10_000, key: str = "doc_id",
-         text: str = "text", source: str = "source", cluster: str | None = None) -> DataFrame:
+         text: str = "text", source: str = "source", cluster: str | None = None, clusters: DataFrame | None = None) -> DataFrame:
     """One row per bin: bin_id, n_words, and pieces (key, the first word, the number of words).
 
     Column ``cluster`` names the duplicate cluster of a document; without it, or where it is null, that is the text
-    without regard to case and white space.
+    without regard to case and white space. If a table ``clusters`` with one row per key is given, the column is
+    looked up there, after the words are counted, so no text is moved. A key without a cluster in it is a cluster of
+    its own, and rows without a key go by their text.
     """
     kind = dict(docs.dtypes)[key]
     parts = max(1, -(-docs.count() // rows_per_task))
     plain = F.lower(F.regexp_replace(F.btrim(F.col(text), F.lit(SPACES)), "[ \\t-\\r]+", " "))
     group = F.xxhash64(plain)
-    if cluster:
+    if clusters is not None:
+        group = F.when(F.col(key).isNull(), group).otherwise(F.xxhash64(key))
+    elif cluster:
         group = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(group)
-    rows = (docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), group.alias("cluster"),
-                        F.size(words(F.col(text))).alias("size"))
-            .where("size > 0").repartition(parts, F.xxhash64("key", "cluster")).withColumn("task", F.spark_partition_id()))
+    rows = docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), group.alias("cluster"),
+                       F.size(words(F.col(text))).alias("size"))
+    if clusters is not None:
+        named = clusters.where(F.col(cluster).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(cluster).alias("named"))
+        rows = rows.join(named, "key", "left").select("key", "source", F.coalesce("named", "cluster").alias("cluster"), "size")
+    rows = rows.repartition(parts, F.xxhash64("key", "cluster")).withColumn("task", F.spark_partition_id())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items = [row for batch in batches for row in batch.itertuples(index=False, name=None)]
+        # A filter on the size before the shuffle would split every text twice.
+        items = [row for batch in batches for row in batch[batch["size"] > 0].itertuples(index=False, name=None)]
         if not items:
             return
         packer, pieces = Packer(capacity, per_source), []

@@ -89,7 +89,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     # In lower case, texts that differ only in the case of any letter are linked too.
     linked = near_dup.link(docs.withColumn("text", F.lower("text")), size=5, percent=80)
     clusters = linked.where("n_shingles > 0").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    bins = packing.pack(docs.join(clusters, "doc_id", "left"), cluster="component_id")
+    bins = packing.pack(docs, cluster="component_id", clusters=clusters)
     return bins.select("bin_id", "n_words", F.explode("pieces").alias("piece")).select("piece.*", "bin_id", "n_words")
 
 

@@ -1,6 +1,7 @@
 """Text operators against brute-force versions on small documents."""
 
 import os
+import re
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -216,6 +217,32 @@ def test_near_copies_share_no_sequence(spark, scratch):
     assert len(placed) == 5 and len({placed[k] for k in range(4)}) == 4
 
 
+def test_packing_looks_clusters_up_without_moving_texts(spark, capsys):
+    rows = [(k, f"word{k} and more", f"s{k}") for k in range(6)] + [(None, "No  key", None), (None, "no key", None), (7, " ", None)]
+    clusters = spark.createDataFrame([(0, 0), (1, 0), (2, 0), (3, None)], "doc_id long, copy_of long")
+    bins = packing.pack(spark.createDataFrame(rows, EMPTY), cluster="copy_of", clusters=clusters)
+    held = sorted((sorted(str(p.doc_id) for p in b.pieces) for b in bins.collect()), key=len)
+    assert sum(held, []).count("None") == 2 and all(h.count("None") <= 1 for h in held)
+    assert len(held) == 3 and all(len({"0", "1", "2"} & set(h)) == 1 for h in held)
+    assert sorted(sum(held, [])) == [*"012345", "None", "None"]
+    capsys.readouterr()
+    bins.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput[^:]*: (.*)", capsys.readouterr().out)
+    assert moved and not any("text#" in columns for columns in moved)
+
+
+def test_signatures_are_the_least_values_of_each_function():
+    functions = near_dup._functions()
+    sets = [np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) for n in (3, 0, 1, 5000)]
+    for values, found in zip(sets, near_dup.signatures(sets, functions), strict=True):
+        if len(values):
+            least = [min((int(v) * int(a) + int(b)) % 2 ** 64 for v in values) >> 32 for a, b in zip(*functions, strict=True)]
+            assert np.frombuffer(found, np.uint32).tolist() == least
+        else:
+            assert found is None
+    assert near_dup.distinct(np.array([3, 1, 3, 2, 1], np.uint64)).tolist() == [1, 2, 3]
+
+
 def test_empty_tables_and_null_keys(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     jobs = [quality.assess, quality.keep_good, line_dedup.drop_common_lines, near_dup.link, substring_dedup.drop_repeated_passages,
